@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from aqspark.operators import marts, quality, staging, star
+from aqspark.operators import harvest, marts, quality, staging, star
 from aqspark.plans.star import Star, build_star
 from aqspark.session import run_folder
-from aqspark.sources.tables import read_raw
+from aqspark.sources import messages, pages
+from aqspark.sources.tables import read_raw, read_table
 
 #: Reference date of the thirty-day league table in the default jobs.
 RANKING_AS_OF = "2025-04-10"
@@ -218,3 +219,80 @@ def exceedance_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw deliveries without exact repeats."""
     return quality.distinct_raw_deliveries(read_raw(spark, data_dir))
+
+
+# ------------------------------------------------------------------ harvest
+
+def _pages(spark: SparkSession, data_dir: str):
+    return (pages.location_results(read_table(spark, data_dir, "location_pages")),
+            pages.sensor_results(read_table(spark, data_dir, "sensor_pages")),
+            pages.measurement_results(read_table(spark, data_dir, "measurement_pages")))
+
+
+def location_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed station listings, one row per listed station."""
+    return pages.location_results(read_table(spark, data_dir, "location_pages"))
+
+
+def sensor_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed sensor lists, one row per station sensor."""
+    return pages.sensor_results(read_table(spark, data_dir, "sensor_pages"))
+
+
+def measurement_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed measurement pages, one row per reading result."""
+    return pages.measurement_results(read_table(spark, data_dir, "measurement_pages"))
+
+
+def stations_near_cities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station-city pairs within 25 km."""
+    return harvest.stations_near_cities(location_results(spark, data_dir),
+                                        read_table(spark, data_dir, "city_centres"))
+
+
+def nearest_stations_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest stations of each city."""
+    return harvest.nearest_stations_per_city(stations_near_cities(spark, data_dir))
+
+
+def allowed_sensors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensors on the parameter allow-list."""
+    return harvest.allowed_sensors(sensor_results(spark, data_dir))
+
+
+def station_sensor_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station, sensor and reading hierarchy joined per cycle."""
+    return harvest.station_sensor_readings(*_pages(spark, data_dir))
+
+
+def lookback_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reading results inside the 20-hour lookback of their cycle."""
+    return harvest.lookback_readings(measurement_results(spark, data_dir))
+
+
+def harvest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Poller output: flat reading records per harvest cycle."""
+    return harvest.harvest_readings(*_pages(spark, data_dir),
+                                    read_table(spark, data_dir, "city_centres"))
+
+
+# ----------------------------------------------------------------- messages
+
+def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows encoded as JSON payloads."""
+    return messages.encode_messages(read_raw(spark, data_dir))
+
+
+def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic payloads decoded into raw columns with a bad flag."""
+    return messages.decode_messages(read_table(spark, data_dir, "topic_messages"))
+
+
+def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records that cannot be decoded."""
+    return messages.quarantine_bad_messages(read_table(spark, data_dir, "topic_messages"))
+
+
+def skip_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic records without deletion markers."""
+    return messages.skip_tombstones(read_table(spark, data_dir, "topic_messages"))
