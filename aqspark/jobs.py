@@ -9,12 +9,19 @@ under a fresh folder of the session's shared checkpoint root.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from aqspark.operators import harvest, marts, quality, staging, star
+from aqspark.plans import models, sinks
 from aqspark.plans.star import Star, build_star
+from aqspark.schemas import DAILY_COLUMNS, MESSAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS
 from aqspark.session import run_folder
 from aqspark.sources import messages, pages
-from aqspark.sources.tables import read_raw, read_table
+from aqspark.sources.tables import read_raw, read_table, table_path
+from aqspark.streaming import harvest as harvest_streaming
+from aqspark.streaming import ingest
+from aqspark.streaming import sources as streaming_sources
+from aqspark.streaming.models import IncrementalModels, start_model_refresh
 
 #: Reference date of the thirty-day league table in the default jobs.
 RANKING_AS_OF = "2025-04-10"
@@ -296,3 +303,150 @@ def quarantine_bad_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def skip_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
     """Topic records without deletion markers."""
     return messages.skip_tombstones(read_table(spark, data_dir, "topic_messages"))
+
+
+# ------------------------------------------------------ stored-table jobs
+
+#: Default cutoff of the batch upsert and range of the daily backfill.
+MERGE_CUTOFF = "2025-03-20T00:00:00Z"
+BACKFILL_RANGE = ("2025-03-05", "2025-03-07")
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warehouse run: store all eight models as named tables; returns the
+    stored city ranking."""
+    folder = run_folder(spark, "build_models")
+    return models.build_models(spark, read_raw(spark, data_dir), folder, RANKING_AS_OF,
+                               database="air_quality_" + folder.rsplit("-", 1)[-1])
+
+
+def merge_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stage deliveries before the cutoff, then upsert the later ones into
+    the stored staging table; returns the merged table."""
+    raw = read_raw(spark, data_dir)
+    cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
+    path = run_folder(spark, "merge_staging") + "/stg_measurements"
+    models.write_by_date(staging.stg_measurements(raw.where(F.col("ingested_at") < cutoff)), path)
+    models.merge_into_staging(spark, path, raw.where(F.col("ingested_at") >= cutoff))
+    return models.read_by_date(spark, path, STAGING_COLUMNS)
+
+
+def backfill_daily_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the daily mart, recompute a date range in place and return the
+    stored rows of that range."""
+    folder = run_folder(spark, "backfill_daily")
+    s = _star(spark, data_dir, "backfill_star")
+    mart = f"{folder}/agg_city_daily"
+    models.write_by_date(marts.agg_city_daily(s.fct), mart)
+    start, end = BACKFILL_RANGE
+    models.backfill_daily(s.fct, mart, start, end)
+    stored = models.read_by_date(spark, mart, DAILY_COLUMNS)
+    return stored.where(F.col("measured_date").between(F.lit(start).cast("date"), F.lit(end).cast("date")))
+
+
+def distinct_raw_deliveries_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the raw table, then replace the copy with its distinct rows."""
+    path = run_folder(spark, "compact_raw") + "/air_readings"
+    read_raw(spark, data_dir).write.parquet(path)
+    return models.compact_table(spark, path, RAW_COLUMNS)
+
+
+def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append each topic's good records to its own table; rows per topic."""
+    return sinks.route_by_topic(spark, read_table(spark, data_dir, "topic_messages"),
+                                run_folder(spark, "route_topics"))
+
+
+def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land decoded messages, adding new JSON fields as nullable columns."""
+    return sinks.land_with_schema_evolution(
+        spark, read_table(spark, data_dir, "topic_messages"),
+        run_folder(spark, "evolve_raw") + "/air_readings")
+
+
+# ---------------------------------------------------------------- streams
+
+def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_sources.landed_stream(spark, table_path(data_dir, "topic_messages"), MESSAGE_SCHEMA)
+
+
+def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streaming_sources.landed_stream(spark, table_path(data_dir, "air_readings"), RAW_SCHEMA)
+
+
+def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Consumer stream: topic to raw table, with quarantine; returns the raw
+    table after the landed topic is drained."""
+    folder = run_folder(spark, "ingest")
+    q = ingest.start_ingest(_messages_stream(spark, data_dir), f"{folder}/air_readings",
+                            f"{folder}/quarantine", f"{folder}/_checkpoint")
+    q.awaitTermination()
+    return ingest.read_raw_table(spark, f"{folder}/air_readings")
+
+
+def stream_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running tombstone, bad and good counts per topic partition."""
+    folder = run_folder(spark, "quarantine_counts")
+    q = ingest.start_quarantine_counts(_messages_stream(spark, data_dir), f"{folder}/counts",
+                                       f"{folder}/_checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{folder}/counts")
+
+
+def _refresh(spark: SparkSession, data_dir: str, job: str, wanted) -> IncrementalModels:
+    folder = run_folder(spark, job)
+    m = IncrementalModels(spark, folder, as_of=RANKING_AS_OF, marts_wanted=wanted)
+    start_model_refresh(_raw_stream(spark, data_dir), m, f"{folder}/_checkpoint").awaitTermination()
+    return m
+
+
+def upsert_staging_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staging kept current as raw rows stream in (readings with an id)."""
+    m = _refresh(spark, data_dir, "upsert_staging", ())
+    return m.read("staging").where(F.col("measurement_id").isNotNull())
+
+
+def refresh_daily_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily mart kept current as raw rows stream in."""
+    return _refresh(spark, data_dir, "refresh_daily", ("daily",)).read("daily")
+
+
+def stream_moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
+    """PM2.5 moving averages kept current as raw rows stream in."""
+    return _refresh(spark, data_dir, "stream_moving_average",
+                    ("daily", "moving_average")).read("moving_average")
+
+
+def stream_city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    """League table kept current as raw rows stream in."""
+    return _refresh(spark, data_dir, "stream_city_ranking",
+                    ("daily", "city_ranking")).read("city_ranking")
+
+
+def stream_topic_to_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topic messages to raw rows to the daily mart, in one stream."""
+    folder = run_folder(spark, "topic_to_daily")
+    m = IncrementalModels(spark, f"{folder}/models", marts_wanted=("daily",))
+    q = ingest.start_ingest(_messages_stream(spark, data_dir), f"{folder}/air_readings",
+                            f"{folder}/quarantine", f"{folder}/_checkpoint",
+                            on_appended=lambda rows, bid: m.apply(rows, bid))
+    q.awaitTermination()
+    return m.read("daily")
+
+
+def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Continuous poller drained over the landed pages; returns the
+    published messages decoded back to reading records."""
+    folder = run_folder(spark, "harvest_stream")
+    landing = {"locations": table_path(data_dir, "location_pages"),
+               "sensors": table_path(data_dir, "sensor_pages"),
+               "measurements": table_path(data_dir, "measurement_pages")}
+    queries = harvest_streaming.start_harvest(
+        spark, landing, read_table(spark, data_dir, "city_centres"), f"{folder}/work",
+        f"{folder}/topic", processing_time=None)
+    for q in queries:
+        q.awaitTermination()
+    published = spark.read.parquet(f"{folder}/topic").select("payload")
+    return messages.good_readings(messages.decode_messages(
+        published.select(F.lit("readings").alias("topic"), F.lit(0).alias("topic_partition"),
+                         F.lit(0).cast("bigint").alias("topic_offset"), "payload")))
