@@ -33,8 +33,8 @@ stg AS (
         SELECT *, row_number() OVER (
             PARTITION BY measurement_id
             ORDER BY ingested_at DESC, value DESC, city ASC, (location_id IS NULL) ASC,
-                     location_id, location_name, latitude, longitude, country_code, unit,
-                     sensor_id, measured_at) AS rn
+                     ingested_at, city, country_code, location_id, location_name, latitude,
+                     longitude, sensor_id, parameter, value, unit, measured_at) AS rn
         FROM valid_raw
     ) WHERE rn = 1
 ),

@@ -85,12 +85,15 @@ def winner_order() -> Column:
     order), then a known station; the remaining columns only make ties
     deterministic.
     """
+    tie_break = []
+    for c in _PAYLOAD:
+        tie_break += [F.col(c).isNull().alias(f"n_{c}"), F.col(c).alias(f"p_{c}")]
     return F.struct(
         (-F.unix_micros("ingested_at")).alias("o_ingested"),
         (-F.col("value")).alias("o_value"),
         F.col("city").alias("o_city"),
         F.col("location_id").isNull().alias("o_no_station"),
-        *[F.col(c).alias(f"p_{c}") for c in _PAYLOAD],
+        *tie_break,
     )
 
 
