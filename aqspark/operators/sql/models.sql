@@ -14,7 +14,7 @@ norm_raw AS (
 valid_raw AS (
     SELECT *,
         md5(CAST(sensor_id AS VARCHAR) || '|'
-            || strftime(CAST(measured_at AS TIMESTAMP), '%Y-%m-%d %H:%M:%S')
+            || strftime(timezone('UTC', measured_at), '%Y-%m-%d %H:%M:%S')
             || CASE WHEN epoch_us(measured_at) % 1000000 <> 0
                     THEN '.' || lpad(CAST(epoch_us(measured_at) % 1000000 AS VARCHAR), 6, '0')
                     ELSE '' END
@@ -25,8 +25,8 @@ valid_raw AS (
 ),
 stg AS (
     SELECT ingested_at, measured_at,
-           CAST(CAST(measured_at AS TIMESTAMP) AS DATE) AS measured_date,
-           CAST(hour(CAST(measured_at AS TIMESTAMP)) AS BIGINT) AS measured_hour,
+           CAST(timezone('UTC', measured_at) AS DATE) AS measured_date,
+           CAST(hour(timezone('UTC', measured_at)) AS BIGINT) AS measured_hour,
            city, country_code, location_id, location_name, latitude, longitude,
            sensor_id, parameter, value, unit, measurement_id
     FROM (

@@ -1,4 +1,4 @@
-SELECT CAST(CAST(ingested_at AS TIMESTAMP) AS DATE) AS ingest_date, city,
+SELECT CAST(timezone('UTC', ingested_at) AS DATE) AS ingest_date, city,
     CAST(count(*) AS BIGINT) AS rows,
     CAST(count_if(value IS NULL) AS BIGINT) AS null_value,
     CAST(count_if(isnan(value)) AS BIGINT) AS nan_value,

@@ -66,3 +66,19 @@ def test_negative_values_kept_without_lower_bound(spark):
     out = staging.stg_measurements(raw_frame(spark, rows), min_value=None).collect()
     assert [(r.parameter, r.value) for r in out] == [("temperature", -3.5)]
     assert not any(math.isnan(r.value) for r in out)
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    rows = [raw_row(value=1.0, measured_at=ts(1, 23)), raw_row(sensor_id=2, value=2.0, measured_at=ts(2, 0))]
+
+    def run():
+        out = staging.stg_measurements(raw_frame(spark, rows)).collect()
+        return sorted((r.measurement_id, str(r.measured_date), r.measured_hour) for r in out)
+
+    utc = run()
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        assert run() == utc
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert sorted(h for _, _, h in utc) == [0, 23]
