@@ -450,3 +450,15 @@ def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return messages.good_readings(messages.decode_messages(
         published.select(F.lit("readings").alias("topic"), F.lit(0).alias("topic_partition"),
                          F.lit(0).cast("bigint").alias("topic_offset"), "payload")))
+
+
+# ------------------------------------------------------- further reports
+
+def station_daily_exceedance_hours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours above the WHO limit per station, pollutant and day."""
+    return quality.station_daily_exceedance_hours(staging.stg_measurements(read_raw(spark, data_dir)))
+
+
+def city_pm25_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean PM2.5 per city and hour of day over all dates."""
+    return marts.city_pm25_hourly_profile(_star(spark, data_dir, "hourly_profile").fct)

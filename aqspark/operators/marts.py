@@ -243,3 +243,18 @@ def daily_percentiles_approx(fct: DataFrame, accuracy: int = 10_000) -> DataFram
          .agg(F.percentile_approx("value", [0.5, 0.95], accuracy).alias("q")))
     return q.select(*PERCENTILE_KEYS, F.col("q")[0].alias("median_value"),
                     F.col("q")[1].alias("p95_value"))
+
+
+def city_pm25_hourly_profile(fct: DataFrame, start: str | dt.date | None = None,
+                             end: str | dt.date | None = None) -> DataFrame:
+    """Mean PM2.5 per city and UTC hour of day (0-23), optionally over an
+    inclusive date range: the daily cycle behind rush-hour peaks."""
+    rows = parameter_slice(fct).where(F.col("city").isNotNull() & F.col("measured_hour").isNotNull())
+    if start is not None:
+        rows = rows.where(F.col("measured_date") >= _date(start))
+    if end is not None:
+        rows = rows.where(F.col("measured_date") <= _date(end))
+    return (rows.groupBy("city", "measured_hour")
+            .agg(F.avg("value").alias("mean_pm25"),
+                 F.count(F.lit(1)).cast("bigint").alias("readings"),
+                 F.count_distinct("measured_date").cast("bigint").alias("days")))

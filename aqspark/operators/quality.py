@@ -253,3 +253,22 @@ __all__ = [
     "station_attribute_conflicts", "typed_readings", "unknown_parameters",
     "value_corrections",
 ]
+
+
+def station_daily_exceedance_hours(stg: DataFrame) -> DataFrame:
+    """Distinct measuring hours above the WHO limit per station, pollutant
+    and day, next to the hours reported.
+
+    Unlike the daily mart's exceedance count, this counts hours of the
+    station's own staged series, so a parameter seen in several units is
+    not counted once per unit.
+    """
+    limits = F.create_map(*[x for k, v in catalog.WHO_THRESHOLDS.items() for x in (F.lit(k), F.lit(v))])
+    rows = (stg.where(F.col("location_id").isNotNull()
+                      & F.col("parameter").isin(*catalog.WHO_THRESHOLDS.keys()))
+            .withColumn("over", F.col("value") > F.try_element_at(limits, F.col("parameter"))))
+    return (rows.groupBy("location_id", "parameter", "measured_date")
+            .agg(F.count_distinct("measured_hour").cast("bigint").alias("hours_reported"),
+                 F.count_distinct(F.when(F.col("over"), F.col("measured_hour"))).cast("bigint")
+                 .alias("hours_exceeding"),
+                 F.max("value").alias("peak_value")))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 #: parameter/unit pairs are a few thousand rows in practice; above the bound
 #: the join falls back to a shuffle join, which adaptive execution can still
 #: split when keys are skewed.
-BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_ROWS = 500_000
 
 
 def materialize(df: DataFrame) -> DataFrame:
