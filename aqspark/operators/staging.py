@@ -4,18 +4,18 @@ A reading (sensor, measuring hour, parameter) is delivered many times: every
 poll cycle re-sends the last 20 hours, and corrections arrive later.  The
 staged table keeps the latest valid delivery of each reading.
 
-Deduplication is a grouped aggregate rather than a window: each map task
-first reduces its own deliveries of a reading to one candidate (partial
-aggregation), so a reading delivered a million times, or the single group of
-readings without a parameter, still moves only one row per task through the
-shuffle.  The MD5 key is computed after deduplication, on the survivors only;
-grouping on (sensor, instant, parameter) forms exactly the same groups because
-the key text is an injective encoding of that triple.
+Deduplication is a top-1-per-key window.  Spark plans a partial top-1
+(``WindowGroupLimit``) inside each map task before the shuffle, so a reading
+delivered a million times, or the single group of readings without a
+parameter, still moves only one row per task.  The MD5 key is computed after
+deduplication, on the survivors only; grouping on (sensor, instant,
+parameter) forms exactly the same groups because the key text is an
+injective encoding of that triple.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqspark.functions import (
@@ -102,11 +102,21 @@ def winner_columns(winner: str = "w") -> list[Column]:
     return [F.col(f"{winner}.p_{c}").alias(c) for c in _PAYLOAD]
 
 
+def winner_sort() -> list[Column]:
+    """Sort order whose first row per reading is the winning delivery (the
+    same order as ``winner_order``)."""
+    order = [F.col("ingested_at").desc(), F.col("value").desc(), F.col("city").asc(),
+             F.col("location_id").isNull().asc()]
+    return order + [F.col(c).asc_nulls_last() for c in _PAYLOAD]
+
+
 def latest_per_reading(valid: DataFrame) -> DataFrame:
     """Keep the winning delivery of each reading (raw column layout)."""
-    return (valid.groupBy(*reading_key_columns())
-            .agg(F.min(winner_order()).alias("w"))
-            .select(*winner_columns()))
+    keyed = valid.select(*_PAYLOAD, *reading_key_columns())
+    by_reading = Window.partitionBy("k_sensor", "k_time", "k_parameter").orderBy(*winner_sort())
+    return (keyed.withColumn("_rank", F.row_number().over(by_reading))
+            .where(F.col("_rank") == 1)
+            .select(*_PAYLOAD))
 
 
 def with_reading_columns(df: DataFrame) -> DataFrame:
