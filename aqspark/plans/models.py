@@ -56,7 +56,8 @@ def build_models(spark: SparkSession, raw: DataFrame, location: str,
                  as_of: str | dt.date, database: str = "air_quality") -> DataFrame:
     """Build all eight models from ``raw`` in dependency order, store each
     as a named table of ``database`` under ``location`` (replacing earlier
-    versions) and return the stored city ranking.
+    versions), expose each under its plain name as a view for SQL and
+    dashboard clients of the session, and return the stored city ranking.
 
     Every model reads its inputs back from the stored tables, so each heavy
     step (the deduplication above all) runs exactly once.
@@ -68,7 +69,9 @@ def build_models(spark: SparkSession, raw: DataFrame, location: str,
 
     def save(df, name, by_date=False):
         _save_table(df, table(name), f"{location}/{name}", by_date)
-        return spark.table(table(name))
+        stored = spark.table(table(name))
+        stored.createOrReplaceTempView(name)
+        return stored
 
     stg = save(staging.stg_measurements(raw), "stg_measurements", by_date=True).select(*STAGING_COLUMNS)
     locations = save(star.dim_location(stg), "dim_location")

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from aqspark.schemas import MESSAGE_SCHEMA
 from aqspark.sources.messages import from_kafka
 
 
@@ -33,3 +34,25 @@ def kafka_messages(spark: SparkSession, servers: str, topics: str,
     if max_offsets_per_trigger:
         reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
     return from_kafka(reader.load())
+
+
+def read_messages(spark: SparkSession, fmt: str = "parquet", path: str | None = None,
+                  options: dict[str, str] | None = None,
+                  max_per_trigger: int | None = None) -> DataFrame:
+    """Subscribe to the message topic from its earliest position.
+
+    ``fmt="kafka"`` reads a broker (``options`` carries
+    ``kafka.bootstrap.servers`` and ``subscribe``); any other format streams
+    landed message files under ``path``.  ``max_per_trigger`` caps one
+    micro-batch (offsets for Kafka, files otherwise).
+    """
+    if fmt == "kafka":
+        opts = dict(options or {})
+        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest").options(**opts)
+        if max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", str(max_per_trigger))
+        return from_kafka(reader.load())
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).format(fmt).options(**(options or {}))
+    if max_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_per_trigger))
+    return reader.load(path)
