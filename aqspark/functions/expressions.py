@@ -23,14 +23,26 @@ def _col(c: ColumnOrName) -> Column:
 #: Leading or trailing characters with the Unicode White_Space property.
 _EDGE_SPACE = r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$"
 
+#: The characters of the Unicode White_Space property.
+WHITE_SPACE = (
+    "\t", "\n", "\u000b", "\f", "\r", " ", "\u0085", "\u00a0", "\u1680",
+    "\u2000", "\u2001", "\u2002", "\u2003", "\u2004", "\u2005", "\u2006",
+    "\u2007", "\u2008", "\u2009", "\u200a", "\u2028", "\u2029", "\u202f",
+    "\u205f", "\u3000",
+)
+
 
 def normalize_code(c: ColumnOrName) -> Column:
     """Strip Unicode white space from both ends, then lower-case.
 
     ``trim`` only removes ASCII spaces, so a regular expression on the
-    White_Space property is used instead.  NULL stays NULL.
+    White_Space property does the stripping.  It only runs when the first
+    or last character is white space (a set lookup), which most codes are
+    not.  NULL stays NULL.
     """
-    return F.lower(F.regexp_replace(_col(c), _EDGE_SPACE, ""))
+    text = _col(c)
+    padded = F.substring(text, 1, 1).isin(*WHITE_SPACE) | F.substring(text, -1, 1).isin(*WHITE_SPACE)
+    return F.lower(F.when(padded, F.regexp_replace(text, _EDGE_SPACE, "")).otherwise(text))
 
 
 # ------------------------------------------------------------------- clocks
