@@ -337,7 +337,7 @@ def backfill_daily_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "backfill_daily")
     s = _star(spark, data_dir, "backfill_star")
     mart = f"{folder}/agg_city_daily"
-    models.write_by_date(marts.agg_city_daily(s.fct), mart)
+    models.write_by_date(marts.agg_city_daily(s.fct), mart, small_per_date=True)
     start, end = BACKFILL_RANGE
     models.backfill_daily(s.fct, mart, start, end)
     stored = models.read_by_date(spark, mart, DAILY_COLUMNS)

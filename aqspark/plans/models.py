@@ -24,15 +24,19 @@ MODEL_NAMES = ("stg_measurements", "dim_location", "dim_pollutant", "fct_measure
                "agg_city_daily", "moving_average", "city_ranking", "temperature_pm25_pairs")
 
 
-def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = False) -> None:
+def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = False,
+                  small_per_date: bool = False) -> None:
     """Write ``df`` partitioned by measured_date.
 
     Rows are sorted by date inside each task so a task keeps one file open
-    at a time; no extra shuffle is added.  ``replace_dates_only`` replaces
-    only the dates present in ``df`` and keeps all others.
+    at a time; no extra shuffle is added.  ``small_per_date`` is for tables
+    whose rows per date are bounded (marts keyed by city and parameter,
+    per-date dimension summaries): their rows are gathered into one file per
+    date.  ``replace_dates_only`` replaces only the dates present in ``df``
+    and keeps all others.
     """
-    writer = (df.sortWithinPartitions("measured_date").write
-              .mode("overwrite").partitionBy("measured_date"))
+    df = df.repartition("measured_date") if small_per_date else df.sortWithinPartitions("measured_date")
+    writer = df.write.mode("overwrite").partitionBy("measured_date")
     if replace_dates_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -43,9 +47,10 @@ def read_by_date(spark: SparkSession, path: str, columns) -> DataFrame:
     return spark.read.parquet(path).select(*columns)
 
 
-def _save_table(df: DataFrame, name: str, path: str, partition_by_date: bool) -> None:
+def _save_table(df: DataFrame, name: str, path: str, partition_by_date: bool,
+                small_per_date: bool = False) -> None:
     if partition_by_date:
-        df = df.sortWithinPartitions("measured_date")
+        df = df.repartition("measured_date") if small_per_date else df.sortWithinPartitions("measured_date")
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by_date:
         writer = writer.partitionBy("measured_date")
@@ -67,8 +72,8 @@ def build_models(spark: SparkSession, raw: DataFrame, location: str,
     def table(name):
         return f"{database}.{name}"
 
-    def save(df, name, by_date=False):
-        _save_table(df, table(name), f"{location}/{name}", by_date)
+    def save(df, name, by_date=False, small=False):
+        _save_table(df, table(name), f"{location}/{name}", by_date, small)
         stored = spark.table(table(name))
         stored.createOrReplaceTempView(name)
         return stored
@@ -78,7 +83,7 @@ def build_models(spark: SparkSession, raw: DataFrame, location: str,
     pollutants = save(star.dim_pollutant(stg), "dim_pollutant")
     fct = save(star.fct_measurements(stg, bounded_broadcast(locations), bounded_broadcast(pollutants)),
                "fct_measurements", by_date=True).select(*FACT_COLUMNS)
-    daily = save(marts.agg_city_daily(fct), "agg_city_daily", by_date=True).select(*DAILY_COLUMNS)
+    daily = save(marts.agg_city_daily(fct), "agg_city_daily", by_date=True, small=True).select(*DAILY_COLUMNS)
     save(marts.moving_average(daily), "moving_average")
     ranking = save(marts.city_ranking(daily, as_of), "city_ranking")
     save(marts.temperature_pm25_pairs(fct), "temperature_pm25_pairs")
@@ -110,7 +115,7 @@ def backfill_daily(fct: DataFrame, mart_path: str, start: str | dt.date,
     lo = dt.date.fromisoformat(start) if isinstance(start, str) else start
     hi = dt.date.fromisoformat(end) if isinstance(end, str) else end
     fresh = materialize(marts.agg_city_daily(fct.where(F.col("measured_date").between(lo, hi))))
-    write_by_date(fresh, mart_path, replace_dates_only=True)
+    write_by_date(fresh, mart_path, replace_dates_only=True, small_per_date=True)
 
 
 def compact_table(spark: SparkSession, path: str, columns) -> DataFrame:

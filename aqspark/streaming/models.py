@@ -75,8 +75,10 @@ class IncrementalModels:
                .groupBy("measured_date", "location_id")
                .agg(F.min(star.station_choice_order()).alias("s")))
         pol = stg.select("measured_date", "parameter", "unit").distinct()
-        write_by_date(materialize(loc), self.path("contrib_locations"), replace_dates_only=True)
-        write_by_date(materialize(pol), self.path("contrib_pollutants"), replace_dates_only=True)
+        write_by_date(materialize(loc), self.path("contrib_locations"), replace_dates_only=True,
+                      small_per_date=True)
+        write_by_date(materialize(pol), self.path("contrib_pollutants"), replace_dates_only=True,
+                      small_per_date=True)
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         loc_c = read_if_exists(self.spark, self.path("contrib_locations"))
@@ -104,11 +106,8 @@ class IncrementalModels:
             stg = stg.join(F.broadcast(touched), "measured_date", "left_semi")
         fct = star.fct_measurements(stg, bounded_broadcast(locations), bounded_broadcast(pollutants))
         fresh = materialize(marts.agg_city_daily(fct))
-        if rebuild_all:
-            fresh.sortWithinPartitions("measured_date").write.mode("overwrite") \
-                .partitionBy("measured_date").parquet(self.path("daily"))
-        else:
-            write_by_date(fresh, self.path("daily"), replace_dates_only=True)
+        write_by_date(fresh, self.path("daily"), replace_dates_only=not rebuild_all,
+                      small_per_date=True)
         return fresh
 
     def daily(self) -> DataFrame:
