@@ -9,10 +9,14 @@ merged into stored tables with ``foreachBatch``:
 2. Each touched date's contribution to the dimensions (best attribute set
    per station, observed parameter/unit pairs) is recomputed; the dimensions
    are aggregates over the small contribution tables, never over staging.
-3. If a dimension changed, every date of the daily mart is rebuilt (place
-   and unit attributes reach back in time); otherwise only touched dates.
-4. The moving averages of the cities whose daily rows changed, and the
-   league table (one row per city), are rewritten.
+3. Place and unit attributes reach back in time, so when a dimension row
+   changes, the daily mart is recomputed for the batch's dates plus every
+   date on which a changed station or parameter occurs (looked up in the
+   contribution tables); with ``rebuild_on_dimension_change=True`` every
+   date is rebuilt instead.
+4. The moving averages of the cities whose daily rows changed (before or
+   after the refresh), and the league table (one row per city), are
+   rewritten.
 
 All writes are deterministic functions of the rows read so far, so a
 replayed batch rewrites the same contents.
@@ -38,11 +42,13 @@ class IncrementalModels:
     the batch models over all raw rows merged so far."""
 
     def __init__(self, spark: SparkSession, root: str, as_of: str | dt.date | None = None,
-                 marts_wanted: tuple[str, ...] = ("daily",)):
+                 marts_wanted: tuple[str, ...] = ("daily",),
+                 rebuild_on_dimension_change: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.as_of = as_of
         self.marts_wanted = marts_wanted
+        self.rebuild_on_dimension_change = rebuild_on_dimension_change
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -89,15 +95,42 @@ class IncrementalModels:
         pollutants = star.dim_pollutant(pol_c.select("parameter", "unit"))
         return materialize(locations), materialize(pollutants)
 
-    def _dims_changed(self, locations: DataFrame, pollutants: DataFrame) -> bool:
-        changed = False
-        for name, new in (("dim_location", locations), ("dim_pollutant", pollutants)):
-            old = read_if_exists(self.spark, self.path(name))
-            if old is None or not (old.exceptAll(new).isEmpty() and new.exceptAll(old).isEmpty()):
-                changed = True
-                new.write.mode("overwrite").parquet(self.path(name))
+    def _changed_keys(self, name: str, new: DataFrame, key: str) -> DataFrame | None:
+        """Keys whose dimension row differs from the stored version (all
+        keys when nothing is stored); stores the new version.  None when
+        nothing changed."""
+        old = read_if_exists(self.spark, self.path(name))
+        if old is None:
+            changed = new.select(key)
+        else:
+            changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select(key)
+        changed = materialize(changed.distinct())
+        if changed.isEmpty():
+            return None
+        new.write.mode("overwrite").parquet(self.path(name))
         return changed
 
+    def affected_dates(self, touched: DataFrame, locations: DataFrame,
+                       pollutants: DataFrame) -> tuple[DataFrame, bool]:
+        """Dates whose daily rows may change, and whether that is all dates."""
+        stations = self._changed_keys("dim_location", locations, "location_id")
+        parameters = self._changed_keys("dim_pollutant", pollutants, "parameter")
+        if stations is None and parameters is None:
+            return touched, False
+        if self.rebuild_on_dimension_change:
+            return touched, True
+        dates = touched
+        if stations is not None:
+            contrib = self.spark.read.parquet(self.path("contrib_locations"))
+            dates = dates.unionByName(contrib.join(F.broadcast(stations), "location_id", "left_semi")
+                                      .select("measured_date"))
+        if parameters is not None:
+            contrib = self.spark.read.parquet(self.path("contrib_pollutants"))
+            hit = contrib.join(F.broadcast(parameters),
+                               contrib["parameter"].eqNullSafe(parameters["parameter"]), "left_semi")
+            dates = dates.unionByName(hit.select("measured_date"))
+        return materialize(dates.distinct()), False
+
     # ------------------------------------------------------------- marts
     def refresh_daily(self, touched: DataFrame, rebuild_all: bool,
                       locations: DataFrame, pollutants: DataFrame) -> DataFrame:
@@ -113,13 +146,13 @@ class IncrementalModels:
     def daily(self) -> DataFrame:
         return self.spark.read.parquet(self.path("daily")).select(*DAILY_COLUMNS)
 
-    def refresh_moving_average(self, fresh_daily: DataFrame, rebuild_all: bool) -> None:
+    def refresh_moving_average(self, changed_cities: DataFrame | None, rebuild_all: bool) -> None:
         daily = self.daily()
         stored = read_if_exists(self.spark, self.path("moving_average"))
-        if rebuild_all or stored is None:
+        if rebuild_all or stored is None or changed_cities is None:
             result = marts.moving_average(daily)
         else:
-            cities = fresh_daily.where(F.col("parameter") == "pm25").select("city").distinct()
+            cities = changed_cities
             touched_series = marts.moving_average(
                 daily.join(F.broadcast(cities), daily["city"].eqNullSafe(cities["city"]), "left_semi"))
             kept = stored.join(F.broadcast(cities), stored["city"].eqNullSafe(cities["city"]), "left_anti")
@@ -140,10 +173,20 @@ class IncrementalModels:
             return
         self.refresh_contributions(touched)
         locations, pollutants = self.dimensions()
-        rebuild_all = self._dims_changed(locations, pollutants)
-        fresh = self.refresh_daily(touched, rebuild_all, locations, pollutants)
+        dates, rebuild_all = self.affected_dates(touched, locations, pollutants)
+        before = None
+        stored_daily = read_if_exists(self.spark, self.path("daily"))
+        if "moving_average" in self.marts_wanted and stored_daily is not None and not rebuild_all:
+            before = materialize(stored_daily.where(F.col("parameter") == "pm25")
+                                 .join(F.broadcast(dates), "measured_date", "left_semi")
+                                 .select("city").distinct())
+        fresh = self.refresh_daily(dates, rebuild_all, locations, pollutants)
         if "moving_average" in self.marts_wanted:
-            self.refresh_moving_average(fresh, rebuild_all)
+            changed = None
+            if before is not None:
+                after = fresh.where(F.col("parameter") == "pm25").select("city")
+                changed = materialize(before.unionByName(after).distinct())
+            self.refresh_moving_average(changed, rebuild_all)
         if "city_ranking" in self.marts_wanted:
             self.refresh_ranking()
 

@@ -1,5 +1,6 @@
 """Streams equal their batch models across micro-batches and restarts."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from aqspark.operators import marts, staging
@@ -27,8 +28,9 @@ def _land_by_day(df, column, folder, days):
         part.coalesce(1).write.parquet(f"{folder}/from-{lo}")
 
 
-def test_incremental_models_equal_batch_across_restart(spark, sf0001, tmp_path):
-    raw = read_raw(spark, sf0001)
+@pytest.mark.parametrize("sample", ["sf0.001", "odd"])
+def test_incremental_models_equal_batch_across_restart(spark, data_root, sample, tmp_path):
+    raw = read_raw(spark, f"{data_root}/{sample}")
     landing = str(tmp_path / "landing")
     bounds = ["2025-02-01", "2025-03-08", "2025-03-15", "2025-03-22", "2025-04-30"]
     _land_by_day(raw, F.col("ingested_at"), landing, list(zip(bounds[:2], bounds[1:3])))
