@@ -326,7 +326,8 @@ def merge_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_raw(spark, data_dir)
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
     path = run_folder(spark, "merge_staging") + "/stg_measurements"
-    models.write_by_date(staging.stg_measurements(raw.where(F.col("ingested_at") < cutoff)), path)
+    models.write_by_date(staging.stg_measurements(raw.where(F.col("ingested_at") < cutoff)), path,
+                         spread_by="measurement_id")
     models.merge_into_staging(spark, path, raw.where(F.col("ingested_at") >= cutoff))
     return models.read_by_date(spark, path, STAGING_COLUMNS)
 

@@ -24,19 +24,33 @@ MODEL_NAMES = ("stg_measurements", "dim_location", "dim_pollutant", "fct_measure
                "agg_city_daily", "moving_average", "city_ranking", "temperature_pm25_pairs")
 
 
+def _lay_out_by_date(df: DataFrame, small_per_date: bool, spread_by: str | None) -> DataFrame:
+    if small_per_date:
+        return df.repartition("measured_date")
+    if spread_by:
+        return df.repartitionByRange("measured_date", spread_by)
+    return df.sortWithinPartitions("measured_date")
+
+
 def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = False,
-                  small_per_date: bool = False) -> None:
+                  small_per_date: bool = False, spread_by: str | None = None) -> None:
     """Write ``df`` partitioned by measured_date.
 
-    Rows are sorted by date inside each task so a task keeps one file open
-    at a time; no extra shuffle is added.  ``small_per_date`` is for tables
-    whose rows per date are bounded (marts keyed by city and parameter,
-    per-date dimension summaries): their rows are gathered into one file per
-    date.  ``replace_dates_only`` replaces only the dates present in ``df``
-    and keeps all others.
+    Three layouts:
+
+    * ``spread_by`` (large tables): range-partition on (date, ``spread_by``)
+      so each task holds a contiguous slice of dates; the sampled range
+      bounds split a heavy date across tasks, and the file count follows the
+      data volume plus the dates, not tasks times dates.
+    * ``small_per_date`` (rows per date bounded, such as marts keyed by city
+      and parameter): one file per date.
+    * otherwise rows are sorted by date within each task; no shuffle.
+
+    ``replace_dates_only`` replaces only the dates present in ``df`` and
+    keeps all others.
     """
-    df = df.repartition("measured_date") if small_per_date else df.sortWithinPartitions("measured_date")
-    writer = df.write.mode("overwrite").partitionBy("measured_date")
+    writer = _lay_out_by_date(df, small_per_date, spread_by).write.mode("overwrite") \
+        .partitionBy("measured_date")
     if replace_dates_only:
         writer = writer.option("partitionOverwriteMode", "dynamic")
     writer.parquet(path)
@@ -50,7 +64,7 @@ def read_by_date(spark: SparkSession, path: str, columns) -> DataFrame:
 def _save_table(df: DataFrame, name: str, path: str, partition_by_date: bool,
                 small_per_date: bool = False) -> None:
     if partition_by_date:
-        df = df.repartition("measured_date") if small_per_date else df.sortWithinPartitions("measured_date")
+        df = _lay_out_by_date(df, small_per_date, None if small_per_date else "measurement_id")
     writer = df.write.mode("overwrite").format("parquet").option("path", path)
     if partition_by_date:
         writer = writer.partitionBy("measured_date")
@@ -104,7 +118,7 @@ def merge_into_staging(spark: SparkSession, staging_path: str, incoming_raw: Dat
     touched = new_dates.unionByName(null_key_dates).distinct()
     base = existing.join(F.broadcast(touched), "measured_date", "left_semi")
     merged = materialize(staging.merge_latest(base, incoming))
-    write_by_date(merged, staging_path, replace_dates_only=True)
+    write_by_date(merged, staging_path, replace_dates_only=True, spread_by="measurement_id")
 
 
 def backfill_daily(fct: DataFrame, mart_path: str, start: str | dt.date,

@@ -68,7 +68,8 @@ class IncrementalModels:
             base = existing.join(F.broadcast(touched), "measured_date", "left_semi")
             merged = staging.merge_latest(base, incoming)
         touched = materialize(touched)
-        write_by_date(materialize(merged), self.path("staging"), replace_dates_only=True)
+        write_by_date(materialize(merged), self.path("staging"), replace_dates_only=True,
+                      spread_by="measurement_id")
         return touched
 
     def staging(self) -> DataFrame:
@@ -122,7 +123,7 @@ class IncrementalModels:
         dates = touched
         if stations is not None:
             contrib = self.spark.read.parquet(self.path("contrib_locations"))
-            dates = dates.unionByName(contrib.join(F.broadcast(stations), "location_id", "left_semi")
+            dates = dates.unionByName(contrib.join(bounded_broadcast(stations), "location_id", "left_semi")
                                       .select("measured_date"))
         if parameters is not None:
             contrib = self.spark.read.parquet(self.path("contrib_pollutants"))
