@@ -82,10 +82,9 @@ class IncrementalModels:
                .groupBy("measured_date", "location_id")
                .agg(F.min(star.station_choice_order()).alias("s")))
         pol = stg.select("measured_date", "parameter", "unit").distinct()
-        write_by_date(materialize(loc), self.path("contrib_locations"), replace_dates_only=True,
-                      small_per_date=True)
-        write_by_date(materialize(pol), self.path("contrib_pollutants"), replace_dates_only=True,
-                      small_per_date=True)
+        # Computed from staging, so these writes never read what they replace.
+        write_by_date(loc, self.path("contrib_locations"), replace_dates_only=True, small_per_date=True)
+        write_by_date(pol, self.path("contrib_pollutants"), replace_dates_only=True, small_per_date=True)
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         loc_c = read_if_exists(self.spark, self.path("contrib_locations"))

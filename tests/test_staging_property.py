@@ -4,7 +4,7 @@ import datetime as dt
 import hashlib
 import math
 
-from hypothesis import HealthCheck, given, settings
+from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from aqspark.operators import staging
@@ -61,7 +61,7 @@ def _brute_force(rows):
     return out
 
 
-@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@settings(max_examples=15, deadline=None)
 @given(rows=st.lists(row, min_size=1, max_size=25))
 def test_staging_matches_brute_force(spark, rows):
     got = {(r.sensor_id, r.parameter, r.value, r.city, r.location_id, r.country_code, r.location_name,
