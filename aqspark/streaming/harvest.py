@@ -11,8 +11,10 @@ replayed batch republishes nothing twice.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from aqspark.functions import utc_date
 from aqspark.operators import harvest
 from aqspark.schemas import LOCATION_PAGE_SCHEMA, MEASUREMENT_PAGE_SCHEMA, SENSOR_PAGE_SCHEMA
 from aqspark.sources import messages, pages
@@ -40,9 +42,10 @@ def start_harvest(spark: SparkSession, landing: dict[str, str], centres: DataFra
     schemas = {"locations": LOCATION_PAGE_SCHEMA, "sensors": SENSOR_PAGE_SCHEMA}
     queries = []
     for kind in ("locations", "sensors"):
-        stream = landed_stream(spark, landing[kind], schemas[kind])
+        stream = landed_stream(spark, landing[kind], schemas[kind]) \
+            .withColumn("cycle_date", utc_date("cycle_at"))
         writer = (stream.writeStream
-                  .foreachBatch(lambda df, bid, root=copies[kind]: write_batch(df, root, bid))
+                  .foreachBatch(lambda df, bid, root=copies[kind]: write_batch(df, root, bid, ["cycle_date"]))
                   .option("checkpointLocation", f"{work_root}/_checkpoints/{kind}"))
         q = _trigger(writer, processing_time).start()
         if processing_time is None:
@@ -54,6 +57,11 @@ def start_harvest(spark: SparkSession, landing: dict[str, str], centres: DataFra
         sensors = read_if_exists(spark, copies["sensors"])
         if listings is None or sensors is None:
             return
+        # Only the listings of this batch's cycle dates are read (a few
+        # dates per batch), so the scan does not grow with history.
+        dates = [r[0] for r in batch.select(utc_date("cycle_at")).distinct().collect()]
+        listings = listings.where(F.col("cycle_date").isin(dates))
+        sensors = sensors.where(F.col("cycle_date").isin(dates))
         rows = harvest.harvest_readings(
             pages.location_results(listings.select(*LOCATION_PAGE_SCHEMA.fieldNames())),
             pages.sensor_results(sensors.select(*SENSOR_PAGE_SCHEMA.fieldNames())),
