@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from aqspark import catalog
 from aqspark.functions import risk_label, risk_label_for_score, risk_score, round_half_up
+from aqspark.operators.quantiles import exact_quantiles
 from aqspark.schemas import DAILY_COLUMNS, MOVING_AVERAGE_COLUMNS, RANKING_COLUMNS
 
 DAILY_KEYS = ("measured_date", "city", "country_code", "parameter",
@@ -226,14 +227,26 @@ def series_correlation(pairs: DataFrame) -> DataFrame:
 PERCENTILE_KEYS = ("measured_date", "city", "country_code", "parameter")
 
 
-def daily_percentiles(fct: DataFrame) -> DataFrame:
+def daily_percentiles(fct: DataFrame, method: str = "banded") -> DataFrame:
     """Exact, interpolated daily median and 95th percentile per city and
-    pollutant.  The aggregate keeps one count per distinct value, so memory
-    follows distinct values, not rows."""
-    q = (dated_pollutants(fct).groupBy(*PERCENTILE_KEYS)
-         .agg(F.percentile("value", [0.5, 0.95]).alias("q")))
-    return q.select(*PERCENTILE_KEYS, F.col("q")[0].alias("median_value"),
-                    F.col("q")[1].alias("p95_value"))
+    pollutant (repeated fact rows each counted).
+
+    ``banded`` (default) never gathers a group in one task: a quantile
+    sketch narrows each target to a band of values and only the band is
+    ranked (see ``quantiles``).  ``direct`` uses Spark's exact percentile
+    aggregate, whose final merge holds every distinct value of a group in
+    one task; it suits small data.
+    """
+    rows = dated_pollutants(fct)
+    if method == "direct":
+        q = (rows.groupBy(*PERCENTILE_KEYS)
+             .agg(F.percentile("value", [0.5, 0.95]).alias("q")))
+        return q.select(*PERCENTILE_KEYS, F.col("q")[0].alias("median_value"),
+                        F.col("q")[1].alias("p95_value"))
+    if method != "banded":
+        raise ValueError("method must be 'banded' or 'direct'")
+    return exact_quantiles(rows, list(PERCENTILE_KEYS), "value", [0.5, 0.95],
+                           ["median_value", "p95_value"])
 
 
 def daily_percentiles_approx(fct: DataFrame, accuracy: int = 10_000) -> DataFrame:
