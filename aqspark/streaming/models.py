@@ -97,18 +97,21 @@ class IncrementalModels:
 
     def _changed_keys(self, name: str, new: DataFrame, key: str) -> DataFrame | None:
         """Keys whose dimension row differs from the stored version (all
-        keys when nothing is stored); stores the new version.  None when
-        nothing changed."""
+        keys when nothing is stored); None when nothing changed."""
         old = read_if_exists(self.spark, self.path(name))
         if old is None:
             changed = new.select(key)
         else:
             changed = old.exceptAll(new).unionByName(new.exceptAll(old)).select(key)
         changed = materialize(changed.distinct())
-        if changed.isEmpty():
-            return None
-        new.write.mode("overwrite").parquet(self.path(name))
-        return changed
+        return None if changed.isEmpty() else changed
+
+    def store_dimensions(self, locations: DataFrame, pollutants: DataFrame) -> None:
+        """Record the dimensions the marts now reflect.  Written last in a
+        micro-batch, so a batch that fails earlier sees the same changes
+        again when it is retried."""
+        locations.write.mode("overwrite").parquet(self.path("dim_location"))
+        pollutants.write.mode("overwrite").parquet(self.path("dim_pollutant"))
 
     def affected_dates(self, touched: DataFrame, locations: DataFrame,
                        pollutants: DataFrame) -> tuple[DataFrame, bool]:
@@ -175,10 +178,12 @@ class IncrementalModels:
         locations, pollutants = self.dimensions()
         dates, rebuild_all = self.affected_dates(touched, locations, pollutants)
         before = None
-        stored_daily = read_if_exists(self.spark, self.path("daily"))
-        if "moving_average" in self.marts_wanted and stored_daily is not None and not rebuild_all:
-            before = materialize(stored_daily.where(F.col("parameter") == "pm25")
-                                 .join(F.broadcast(dates), "measured_date", "left_semi")
+        stored_moving = read_if_exists(self.spark, self.path("moving_average"))
+        if "moving_average" in self.marts_wanted and stored_moving is not None and not rebuild_all:
+            # Cities shown on the affected dates before this batch; the
+            # moving-average table is written after the daily mart, so it
+            # still holds them if an earlier attempt of this batch failed.
+            before = materialize(stored_moving.join(F.broadcast(dates), "measured_date", "left_semi")
                                  .select("city").distinct())
         fresh = self.refresh_daily(dates, rebuild_all, locations, pollutants)
         if "moving_average" in self.marts_wanted:
@@ -189,6 +194,7 @@ class IncrementalModels:
             self.refresh_moving_average(changed, rebuild_all)
         if "city_ranking" in self.marts_wanted:
             self.refresh_ranking()
+        self.store_dimensions(locations, pollutants)
 
     def read(self, name: str, columns=None) -> DataFrame:
         df = self.spark.read.parquet(self.path(name))

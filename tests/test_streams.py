@@ -87,3 +87,29 @@ def test_quarantine_counts_match_decoding(spark, sf0001, tmp_path):
         F.sum((cls == "good").cast("int")).cast("bigint").alias("good"),
         F.max("topic_offset").alias("max_offset"))
     _same(got, expected)
+
+
+def test_retried_batch_after_partial_failure(spark, sf0001, tmp_path):
+    raw = read_raw(spark, sf0001)
+    first = raw.where(F.col("ingested_at") < F.lit("2025-03-15").cast("timestamp"))
+    models = IncrementalModels(spark, str(tmp_path / "models"), as_of="2025-04-10",
+                               marts_wanted=("daily", "moving_average"))
+    models.apply(first, 0)
+
+    class Interrupted(Exception):
+        pass
+
+    def fail(*_args, **_kwargs):
+        raise Interrupted()
+
+    # The second batch stops after the daily mart is written, as if the
+    # executor running the rest were lost; the retry must finish the job.
+    original = models.refresh_moving_average
+    models.refresh_moving_average = fail
+    with pytest.raises(Interrupted):
+        models.apply(raw, 1)
+    models.refresh_moving_average = original
+    models.apply(raw, 1)
+    daily = marts.agg_city_daily(build_star(spark, raw, str(tmp_path / "batch")).fct)
+    _same(models.read("daily"), daily)
+    _same(models.read("moving_average"), marts.moving_average(daily))
