@@ -30,14 +30,24 @@ def _trigger(writer, processing_time):
 
 
 def start_harvest(spark: SparkSession, landing: dict[str, str], centres: DataFrame,
-                  work_root: str, topic_root: str,
-                  processing_time: str | None = POLL_INTERVAL) -> list[StreamingQuery]:
+                  work_root: str, topic_root: str | None = None,
+                  processing_time: str | None = POLL_INTERVAL,
+                  publish=None) -> list[StreamingQuery]:
     """Start the listing copiers and the emitting stream.
 
     ``landing`` maps ``locations``, ``sensors`` and ``measurements`` to their
-    landing folders.  ``processing_time=None`` drains what has landed and
-    stops.  Returns the three queries, emitter last.
+    landing folders.  Each micro-batch's messages go to ``publish(messages,
+    batch_id)`` when given (for example ``plans.sinks.publish_messages`` to a
+    broker), otherwise into ``topic_root/batch=<id>``.
+    ``processing_time=None`` drains what has landed and stops.  Returns the
+    three queries, emitter last.
     """
+    if publish is None:
+        if topic_root is None:
+            raise ValueError("give topic_root or publish")
+
+        def publish(msgs: DataFrame, batch_id: int) -> None:
+            write_batch(msgs, topic_root, batch_id)
     copies = {"locations": f"{work_root}/location_pages", "sensors": f"{work_root}/sensor_pages"}
     schemas = {"locations": LOCATION_PAGE_SCHEMA, "sensors": SENSOR_PAGE_SCHEMA}
     queries = []
@@ -66,7 +76,7 @@ def start_harvest(spark: SparkSession, landing: dict[str, str], centres: DataFra
             pages.location_results(listings.select(*LOCATION_PAGE_SCHEMA.fieldNames())),
             pages.sensor_results(sensors.select(*SENSOR_PAGE_SCHEMA.fieldNames())),
             pages.measurement_results(batch), centres)
-        write_batch(messages.encode_messages(rows), topic_root, batch_id)
+        publish(messages.encode_messages(rows), batch_id)
 
     stream = landed_stream(spark, landing["measurements"], MEASUREMENT_PAGE_SCHEMA)
     writer = (stream.writeStream.foreachBatch(emit)
