@@ -13,12 +13,7 @@ from pyspark.sql import functions as F
 
 from aqspark import catalog
 from aqspark.functions import hours_between, measurement_id, utc_date
-from aqspark.operators.staging import (
-    typed_readings,
-    valid_condition,
-    valid_readings,
-    winner_order,
-)
+from aqspark.operators.staging import valid_condition, valid_readings, winner_order
 from aqspark.operators.star import station_choice_order
 from aqspark.schemas import RAW_COLUMNS
 
@@ -245,16 +240,6 @@ def distinct_raw_deliveries(raw: DataFrame) -> DataFrame:
     return raw.select(*RAW_COLUMNS).distinct()
 
 
-__all__ = [
-    "distinct_raw_deliveries", "distinct_readings_approx", "exceedance_episodes",
-    "ingest_counts", "ingest_lag_by_city", "ingest_lag_quantiles_approx",
-    "late_readings", "parameter_unit_conflicts", "raw_quality_report",
-    "reading_summary", "replay_profile", "sensor_daily_coverage",
-    "station_attribute_conflicts", "typed_readings", "unknown_parameters",
-    "value_corrections",
-]
-
-
 def station_daily_exceedance_hours(stg: DataFrame) -> DataFrame:
     """Distinct measuring hours above the WHO limit per station, pollutant
     and day, next to the hours reported.
