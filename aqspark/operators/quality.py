@@ -257,3 +257,25 @@ def station_daily_exceedance_hours(stg: DataFrame) -> DataFrame:
                  F.count_distinct(F.when(F.col("over"), F.col("measured_hour"))).cast("bigint")
                  .alias("hours_exceeding"),
                  F.max("value").alias("peak_value")))
+
+
+def station_coverage_gaps(stg: DataFrame) -> DataFrame:
+    """Runs of missing measuring hours in each station's series per
+    parameter: between two consecutive reported instants more than an hour
+    apart, the gap runs from one hour after the first to one hour before the
+    second.  ``missing_hours`` counts the whole hours in between.
+
+    Reported instants are first reduced to distinct (station, parameter,
+    instant) rows, so each window partition is one series of hours.
+    """
+    instants = (stg.where(F.col("location_id").isNotNull() & F.col("parameter").isNotNull())
+                .groupBy("location_id", "parameter", "measured_at").agg(F.count(F.lit(1)).alias("n")))
+    series = Window.partitionBy("location_id", "parameter").orderBy("measured_at")
+    hour = F.lit(3_600_000_000)
+    step = F.unix_micros("measured_at") - F.unix_micros(F.lag("measured_at").over(series))
+    gaps = instants.withColumn("step", step).where(F.col("step") > hour)
+    return gaps.select(
+        "location_id", "parameter",
+        F.timestamp_micros(F.unix_micros("measured_at") - F.col("step") + hour).alias("gap_start"),
+        F.timestamp_micros(F.unix_micros("measured_at") - hour).alias("gap_end"),
+        (F.floor((F.col("step") - 1) / hour)).cast("bigint").alias("missing_hours"))
