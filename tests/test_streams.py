@@ -113,3 +113,17 @@ def test_retried_batch_after_partial_failure(spark, sf0001, tmp_path):
     daily = marts.agg_city_daily(build_star(spark, raw, str(tmp_path / "batch")).fct)
     _same(models.read("daily"), daily)
     _same(models.read("moving_average"), marts.moving_average(daily))
+
+
+def test_full_rebuild_option_gives_the_same_mart(spark, sf0001, tmp_path):
+    raw = read_raw(spark, sf0001)
+    models = IncrementalModels(spark, str(tmp_path / "models"), as_of="2025-04-10",
+                               marts_wanted=("daily", "moving_average", "city_ranking"),
+                               rebuild_on_dimension_change=True)
+    cut = F.lit("2025-03-15").cast("timestamp")
+    models.apply(raw.where(F.col("ingested_at") < cut), 0)
+    models.apply(raw.where(F.col("ingested_at") >= cut), 1)
+    daily = marts.agg_city_daily(build_star(spark, raw, str(tmp_path / "batch")).fct)
+    _same(models.read("daily"), daily)
+    _same(models.read("moving_average"), marts.moving_average(daily))
+    _same(models.read("city_ranking"), marts.city_ranking(daily, "2025-04-10"))
