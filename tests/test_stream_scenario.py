@@ -96,3 +96,18 @@ def test_poller_restart_publishes_nothing_twice(spark, sf0001, tmp_path):
         pages.measurement_results(read_table(spark, sf0001, "measurement_pages")), centres)
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
+
+
+def test_poller_custom_publisher(spark, sf0001, tmp_path):
+    landing = {"locations": f"{sf0001}/location_pages.parquet",
+               "sensors": f"{sf0001}/sensor_pages.parquet",
+               "measurements": f"{sf0001}/measurement_pages.parquet"}
+    sent = str(tmp_path / "sent")
+
+    def publish(msgs, batch_id):
+        msgs.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sent)
+
+    for q in start_harvest(spark, landing, read_table(spark, sf0001, "city_centres"),
+                           str(tmp_path / "work"), processing_time=None, publish=publish):
+        q.awaitTermination()
+    assert spark.read.parquet(sent).count() > 0
