@@ -35,7 +35,8 @@ def main(argv: list[str] | None = None) -> int:
     if args.list:
         for name in _job_names():
             doc = inspect.getdoc(getattr(jobs, name)) or ""
-            print(f"{name:36s} {doc.splitlines()[0] if doc else ''}")
+            summary = " ".join(doc.split("\n\n")[0].split())
+            print(f"{name:36s} {summary}")
         return 0
     if not args.job or not args.data_dir:
         parser.error("job and data_dir are required")
