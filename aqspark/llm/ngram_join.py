@@ -34,8 +34,7 @@ from aqspark.operators.sizing import bounded_broadcast
 from aqspark.session import run_folder
 
 #: Classes compared with each other in one go; larger groups are split.
-CELL = 2000
-SKETCH_BITS = 512
+CELL = 1000
 
 
 def ngram_sets(column: pa.Array, words: int):
@@ -85,8 +84,9 @@ def _features(words: int, min_percent: int):
                 alone = n * (100 - min_percent) < min_percent - (100 - min_percent)
                 needed = -(-n * min_percent // 100)
                 prefixes.append(codes[:0 if alone else n - needed + 1].view(np.int64))
-                parity = np.bincount((codes & np.uint64(SKETCH_BITS - 1)).astype(np.int64),
-                                     minlength=SKETCH_BITS) & 1
+                # At least two bits for each n-gram keep long texts apart.
+                bits = 1 << max(9, (2 * n - 1).bit_length())
+                parity = np.bincount((codes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 sketches.append(np.packbits(parity.astype(np.uint8)).tobytes())
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
             flat = np.concatenate(prefixes) if prefixes else np.zeros(0, np.int64)
@@ -120,25 +120,39 @@ def _edges(found: list[tuple[int, int]]) -> pa.RecordBatch | None:
     return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
 
+def _folded(sketch: np.ndarray, width: int) -> np.ndarray:
+    """A sketch at a smaller width; parities of bits that meet add up."""
+    return np.bitwise_xor.reduce(sketch.reshape(-1, width), 0)
+
+
 def _alike_by_sketch(min_percent: int):
     """Spanning links between members whose sketches allow the similarity."""
+    # Similar sets differ in size, and so in width, by this many halvings.
+    halvings = (-(-100 // min_percent) - 1).bit_length()
+
     def run(group: pa.Table):
         ids, sizes = group["rep"].to_numpy(), group["n"].to_numpy()
-        sketches = np.frombuffer(b"".join(group["sketch"].to_pylist()), np.uint64).reshape(len(ids), -1)
+        sketches = [np.frombuffer(x, np.uint64) for x in group["sketch"].to_pylist()]
+        widths = np.array([len(x) for x in sketches])
+        at_width: dict[int, np.ndarray] = {}
         left, found = np.arange(len(ids)), []
         while len(left):
             stack, left = [left[0]], left[1:]
             while stack and len(left):
                 at = stack.pop()
-                apart = np.bitwise_count(sketches[left] ^ sketches[at]).sum(1, dtype=np.int64)
+                width = max(int(widths[at]) >> halvings, int(widths.min()))
+                if width not in at_width:
+                    at_width[width] = np.stack([_folded(x, width) if len(x) >= width else np.zeros(width, np.uint64)
+                                                for x in sketches])
                 small = np.minimum(sizes[left], sizes[at])
                 large = np.maximum(sizes[left], sizes[at])
-                alike = ((apart * (100 + min_percent) <= (100 - min_percent) * (small + large))
-                         & (100 * small >= min_percent * large))
-                near = left[alike]
-                found += [(int(ids[at]), int(ids[x])) for x in near]
-                stack += near.tolist()
-                left = left[~alike]
+                near = np.flatnonzero((widths[left] >= width) & (100 * small >= min_percent * large))
+                table = at_width[width]
+                apart = np.bitwise_count(table[left[near]] ^ table[at]).sum(1, dtype=np.int64)
+                near = near[apart * (100 + min_percent) <= (100 - min_percent) * (small + large)[near]]
+                found += [(int(ids[at]), int(ids[x])) for x in left[near]]
+                stack += left[near].tolist()
+                left = np.delete(left, near)
         return _edges(found)
 
     return run
@@ -251,7 +265,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, min_percent: int = 80,
      .write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
-    postings = _cells(classes.select("rep", F.explode("prefix").alias("gram")), "gram", "rep")
+    grams = classes.select("rep", F.explode("prefix").alias("gram"))
+    # Of n-grams shared by the same classes, one is enough.
+    lists = (grams.groupBy("gram").agg(F.count("*").alias("size"), F.min("rep").alias("least"),
+                                       F.bit_xor(F.xxhash64("rep")).alias("members")).where("size > 1")
+             .groupBy("size", "least", "members").agg(F.min("gram").alias("gram")).select("gram").checkpoint())
+    postings = _cells(grams.join(bounded_broadcast(lists), "gram"), "gram", "rep")
     alike = map_groups(postings.join(classes.select("rep", "n", "sketch"), "rep"), ["gram", "cell"],
                        ["rep"], _alike_by_sketch(min_percent), "a long, b long").distinct()
     families = connected_components(alike)
