@@ -84,8 +84,8 @@ def _features(words: int, min_percent: int):
                 alone = n * (100 - min_percent) < min_percent - (100 - min_percent)
                 needed = -(-n * min_percent // 100)
                 prefixes.append(codes[:0 if alone else n - needed + 1].view(np.int64))
-                # At least two bits for each n-gram keep long texts apart.
-                bits = 1 << max(9, (2 * n - 1).bit_length())
+                # Ten bits for each n-gram that may differ keep long texts apart.
+                bits = 1 << max(9, (n * (100 - min_percent) // 10).bit_length())
                 parity = np.bincount((codes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
                 sketches.append(np.packbits(parity.astype(np.uint8)).tobytes())
             offsets = np.concatenate(([0], np.cumsum([len(p) for p in prefixes]))).astype(np.int32)
@@ -265,12 +265,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, min_percent: int = 80,
      .write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
-    grams = classes.select("rep", F.explode("prefix").alias("gram"))
+    grams = classes.select("rep", "n", F.explode("prefix").alias("gram"))
     # Of n-grams shared by the same classes, one is enough.
-    lists = (grams.groupBy("gram").agg(F.count("*").alias("size"), F.min("rep").alias("least"),
+    lists = (grams.groupBy("gram").agg(F.count("*").alias("size"),
                                        F.bit_xor(F.xxhash64("rep")).alias("members")).where("size > 1")
-             .groupBy("size", "least", "members").agg(F.min("gram").alias("gram")).select("gram").checkpoint())
-    postings = _cells(grams.join(bounded_broadcast(lists), "gram"), "gram", "rep")
+             .groupBy("size", "members").agg(F.min("gram").alias("gram")).select("gram").checkpoint())
+    # A class needs a neighbour of similar size in the list.
+    by_size = Window.partitionBy("gram").orderBy("n", "rep")
+    near = (grams.join(bounded_broadcast(lists), "gram")
+            .withColumn("_less", F.lag("n").over(by_size)).withColumn("_more", F.lead("n").over(by_size))
+            .where(f"100 * _less >= {min_percent} * n or 100 * n >= {min_percent} * _more"))
+    postings = _cells(near.select("rep", "gram"), "gram", "rep")
     alike = map_groups(postings.join(classes.select("rep", "n", "sketch"), "rep"), ["gram", "cell"],
                        ["rep"], _alike_by_sketch(min_percent), "a long, b long").distinct()
     families = connected_components(alike)
