@@ -23,8 +23,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from aqspark.llm.text_arrays import SpanHasher, mix, text_chunks, with_columns
+from aqspark.operators.sizing import bounded_broadcast
 from aqspark.session import run_folder
 
 PIECE = 16
@@ -90,22 +92,21 @@ def _first_pass(length: int):
 
 
 def _single_windows(length: int):
-    """Keys of the single windows of the wanted parts (column 3) of a text."""
+    """Keys of the single windows of the wanted parts (column 1) of a text,
+    each with the number of its part and its place there."""
     def run(batches):
         for batch in batches:
-            for at, to, data, offsets in text_chunks(batch.column(2)):
-                hasher = SpanHasher(data)
-                out = []
-                for i, parts in enumerate(batch.column(3).slice(at, to - at).to_pylist()):
+            for at, to, data, offsets in text_chunks(batch.column(0)):
+                hasher, keys, places = SpanHasher(data), [], []
+                for begin, parts in zip(offsets, batch.column(1).slice(at, to - at).to_pylist(), strict=False):
                     for p in parts:
-                        start = offsets[i] + p["start"] + np.arange(p["n"])
-                        keys = hasher(start, start + length).view(np.int64)
-                        out.append((np.full(p["n"], at + i), keys, start - offsets[i]))
-                if out:
-                    row, keys, start = map(np.concatenate, zip(*out, strict=True))
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array(keys), batch.column(0).take(pa.array(row)), batch.column(1).take(pa.array(row)),
-                         pa.array(start)], ["window", "row_a", "row_b", "start"])
+                        place = np.arange(p["n"])
+                        start = begin + p["start"] + place
+                        keys.append(hasher(start, start + length).view(np.int64))
+                        places.append(p["part"] * PART + place)
+                if keys:
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(places))],
+                                                     ["window", "place"])
 
     return run
 
@@ -151,8 +152,9 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
     folder = run_folder(spark, "repeated-passages")
     added = ["n_bytes", "n_removed", "removed", "kept_bytes", "kept_sha256"]
     rest = [c for c in docs.columns if c not in added]
-    keyed = docs.select(*rest, F.xxhash64(id_col, text_col).alias("_row_a"),
-                        F.hash(id_col, text_col).alias("_row_b"))
+    # The id and a hash of the text tell rows apart; equal rows count as copies.
+    number = F.col(id_col) if docs.schema[id_col].dataType == LongType() else F.xxhash64(id_col)
+    keyed = docs.select(*rest, F.coalesce(number, F.lit(-1)).alias("_row_a"), F.hash(text_col).alias("_row_b"))
     texts = keyed.where(F.octet_length(text_col) >= length).select(
         F.col("_row_a").alias("row_a"), F.col("_row_b").alias("row_b"), F.col(text_col).alias("text"))
 
@@ -160,25 +162,29 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
      .write.parquet(f"{folder}/parts"))
     parts = spark.read.parquet(f"{folder}/parts")
     where = F.struct("row_a", "row_b", "start", "n")
-    (parts.groupBy("core", "whole").agg(F.count("*").alias("copies"), F.min(where).alias("at"))
+    (parts.groupBy("whole").agg(F.min("core").alias("core"), F.count("*").alias("copies"), F.min(where).alias("at"))
      .write.parquet(f"{folder}/groups"))
     groups = spark.read.parquet(f"{folder}/groups")
 
-    repeated = (parts.join(groups.where("copies > 1").select("core", "whole"), ["core", "whole"])
-                .select("row_a", "row_b", "start", "n"))
-    mixed = groups.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core")
-    wanted = (groups.join(mixed, "core").groupBy("at.row_a", "at.row_b")
-              .agg(F.collect_list(F.struct("at.start", "at.n")).alias("parts")))
-    windows = (_with_runs(texts, wanted, "parts", "inner", max_broadcast_runs)
-               .select("row_a", "row_b", "text", "parts")
-               .mapInArrow(_single_windows(length), "window long, row_a long, row_b int, start long")
-               .distinct())
-    first = F.struct("row_a", "row_b", "start")
-    bounds = windows.groupBy("window").agg(F.min(first).alias("a"), F.max(first).alias("b")).where("a != b")
-    single = windows.join(bounds.select("window"), "window").select(
-        "row_a", "row_b", "start", F.lit(1).cast("long").alias("n"))
-    runs = (repeated.union(single).distinct().groupBy("row_a", "row_b")
-            .agg(F.collect_list(F.struct("start", "n")).alias("_runs"))
+    repeated = (parts.select("whole", "row_a", "row_b", "start", "n")
+                .join(groups.where("copies > 1").select("whole"), "whole").drop("whole"))
+    mixed = groups.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core").checkpoint()
+    wanted = (groups.join(bounded_broadcast(mixed), "core").select("at.*")
+              .withColumn("part", F.monotonically_increasing_id()).checkpoint())
+    listed = wanted.groupBy("row_a", "row_b").agg(F.collect_list(F.struct("start", "n", "part")).alias("parts"))
+    (_with_runs(texts, listed, "parts", "inner", max_broadcast_runs).select("text", "parts")
+     .mapInArrow(_single_windows(length), "window long, place long").write.parquet(f"{folder}/windows"))
+    windows = spark.read.parquet(f"{folder}/windows")
+    shared = (windows.groupBy("window").agg(F.min("place").alias("a"), F.max("place").alias("b"))
+              .where("a != b").select("window"))
+    places = (windows.join(shared, "window").select(F.floor(F.col("place") / PART).alias("part"),
+                                                    (F.col("place") % PART).alias("at"))
+              .groupBy("part").agg(F.collect_set("at").alias("at")))
+    single = (wanted.join(places, "part")
+              .select("row_a", "row_b", "start", F.explode("at").alias("at"))
+              .select("row_a", "row_b", (F.col("start") + F.col("at")).alias("start"), F.lit(1).cast("long").alias("n")))
+    runs = (repeated.union(single).groupBy("row_a", "row_b")
+            .agg(F.collect_set(F.struct("start", "n")).alias("_runs"))
             .withColumnsRenamed({"row_a": "_row_a", "row_b": "_row_b"}))
     schema = with_columns(docs, rest, "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, "
                                       "kept_bytes binary, kept_sha256 string")
