@@ -6,11 +6,13 @@ here each pass deals groups out by the hash of a longer piece, and only groups
 that still hold two members go on:
 
 1. The piece with the smallest hash inside a window is its anchor.  Equal
-   windows have equal anchors at equal distances, so runs of windows around an
-   anchor, cut into parts of ``PART``, are the first groups; the bytes common
-   to all windows of a part (the core) are the first digit.
-2. Parts with equal cores and equal surroundings are repeated as a whole.
-3. Where cores agree and surroundings differ, single windows are compared.
+   windows have equal anchors at equal distances, so the windows around an
+   anchor are cut into parts at fixed distances from it.
+2. The bytes common to all windows of a part are its core.  Parts with equal
+   cores and equal surroundings are repeated as a whole; parts whose core is
+   found nowhere else hold no repeated window.
+3. Where cores agree and surroundings differ, the next pass cuts the parts
+   into smaller ones, down to single windows.
 
 Groups are only ever counted, with partial sums before each shuffle.
 """
@@ -18,6 +20,7 @@ Groups are only ever counted, with partial sums before each shuffle.
 from __future__ import annotations
 
 import hashlib
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,13 +33,14 @@ from aqspark.operators.sizing import bounded_broadcast
 from aqspark.session import run_folder
 
 PIECE = 16
-PART = 128
+#: Windows in a part, pass by pass; each size divides the one before.
+PASSES = (128, 16, 1)
 _POSITION_BITS = np.uint64(28)
 
 
 def _parts(data: np.ndarray, offsets: np.ndarray, length: int):
-    """(row, first window, windows, anchor, distance) of every part, where
-    distance is that of the anchor from the part's last possible window."""
+    """Row, first window, number of windows, place of the first one in the
+    part, and a key of anchor and distance, for every part of the first pass."""
     piece = min(PIECE, length)
     hasher = SpanHasher(data)
     windows, width = len(data) - length + 1, length - piece + 1
@@ -56,21 +60,31 @@ def _parts(data: np.ndarray, offsets: np.ndarray, length: int):
     row = np.searchsorted(offsets, start, side="right") - 1
     inside = start + length <= offsets[row + 1]
     start, row, anchor = start[inside], row[inside], anchor[inside]
-    part = (anchor - start) // PART
+    size = PASSES[0]
+    part = (anchor - start) // size
     new = np.ones(len(start), bool)
     new[1:] = (anchor[1:] != anchor[:-1]) | (part[1:] != part[:-1]) | (row[1:] != row[:-1])
     first = np.flatnonzero(new)
     count = np.diff(np.append(first, len(start)))
-    return hasher, (row[first], start[first], count, anchor[first], part[first], hashes[anchor[first]])
+    place = size - 1 - (anchor[first] - start[first]) % size
+    return hasher, (row[first], start[first], count, place,
+                    hashes[anchor[first]] * np.uint64(3) + part[first].astype(np.uint64))
 
 
-def _keys(hasher, length, start, count, anchor, part, hashes):
-    """Keys of the core and of the whole surroundings of each part."""
-    core = anchor - part * PART
-    end = np.maximum(core - PART + 1 + length, core)
-    core_key = mix(hasher(core, end) ^ hashes * np.uint64(3) ^ part.astype(np.uint64))
-    whole = mix(hasher(start, start + count - 1 + length) ^ (anchor - start).astype(np.uint64) ^ core_key)
-    return core_key.view(np.int64), whole.view(np.int64)
+COLUMNS = "core long, whole long, row_a long, row_b int, start long, n long, place long"
+
+
+def _keyed(batch: pa.RecordBatch, at: int, hasher, offsets, length: int, size: int, found) -> pa.RecordBatch:
+    """Rows of ``COLUMNS`` for parts of ``size`` windows."""
+    row, start, count, place, key = found
+    core = start - place + size - 1
+    core_key = mix(hasher(core, np.maximum(start - place + length, core)) ^ key)
+    whole = mix(hasher(start, start + count - 1 + length) ^ place.astype(np.uint64) ^ core_key)
+    rows = pa.array(at + row)
+    return pa.RecordBatch.from_arrays(
+        [pa.array(core_key.view(np.int64)), pa.array(whole.view(np.int64)), batch.column(0).take(rows),
+         batch.column(1).take(rows), pa.array(start - offsets[row]), pa.array(count), pa.array(place)],
+        [c.split()[0] for c in COLUMNS.split(", ")])
 
 
 def _first_pass(length: int):
@@ -78,35 +92,28 @@ def _first_pass(length: int):
         for batch in batches:
             for at, _, data, offsets in text_chunks(batch.column(2)):
                 hasher, found = _parts(data, offsets, length)
-                if found is None or not len(found[0]):
-                    continue
-                row, start, count, *rest = found
-                core, whole = _keys(hasher, length, start, count, *rest)
-                rows = pa.array(at + row)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(core), pa.array(whole), batch.column(0).take(rows), batch.column(1).take(rows),
-                     pa.array(start - offsets[row]), pa.array(count)],
-                    ["core", "whole", "row_a", "row_b", "start", "n"])
+                if found is not None and len(found[0]):
+                    yield _keyed(batch, at, hasher, offsets, length, PASSES[0], found)
 
     return run
 
 
-def _single_windows(length: int):
-    """Keys of the single windows of the wanted parts (column 1) of a text,
-    each with the number of its part and its place there."""
+def _next_pass(length: int, size: int):
+    """Cut the wanted parts (column 3) of each text into parts of ``size``."""
     def run(batches):
         for batch in batches:
-            for at, to, data, offsets in text_chunks(batch.column(0)):
-                hasher, keys, places = SpanHasher(data), [], []
-                for begin, parts in zip(offsets, batch.column(1).slice(at, to - at).to_pylist(), strict=False):
+            for at, to, data, offsets in text_chunks(batch.column(2)):
+                found = []
+                for row, parts in enumerate(batch.column(3).slice(at, to - at).to_pylist()):
                     for p in parts:
-                        place = np.arange(p["n"])
-                        start = begin + p["start"] + place
-                        keys.append(hasher(start, start + length).view(np.int64))
-                        places.append(p["part"] * PART + place)
-                if keys:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(keys)), pa.array(np.concatenate(places))],
-                                                     ["window", "place"])
+                        start, place, end = int(offsets[row]) + p["start"], p["place"], p["place"] + p["n"]
+                        for cut in range(place // size, (end - 1) // size + 1):
+                            first, last = max(place, cut * size), min(end, cut * size + size)
+                            found.append((row, start + first - place, last - first, first % size, cut))
+                if found:
+                    found = np.array(found, np.int64).T
+                    yield _keyed(batch, at, SpanHasher(data), offsets, length, size,
+                                 (*found[:4], found[4].astype(np.uint64)))
 
     return run
 
@@ -158,32 +165,24 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
     texts = keyed.where(F.octet_length(text_col) >= length).select(
         F.col("_row_a").alias("row_a"), F.col("_row_b").alias("row_b"), F.col(text_col).alias("text"))
 
-    (texts.mapInArrow(_first_pass(length), "core long, whole long, row_a long, row_b int, start long, n long")
-     .write.parquet(f"{folder}/parts"))
-    parts = spark.read.parquet(f"{folder}/parts")
-    where = F.struct("row_a", "row_b", "start", "n")
-    (parts.groupBy("whole").agg(F.min("core").alias("core"), F.count("*").alias("copies"), F.min(where).alias("at"))
-     .write.parquet(f"{folder}/groups"))
-    groups = spark.read.parquet(f"{folder}/groups")
-
-    repeated = (parts.select("whole", "row_a", "row_b", "start", "n")
-                .join(groups.where("copies > 1").select("whole"), "whole").drop("whole"))
-    mixed = groups.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1").select("core").checkpoint()
-    wanted = (groups.join(bounded_broadcast(mixed), "core").select("at.*")
-              .withColumn("part", F.monotonically_increasing_id()).checkpoint())
-    listed = wanted.groupBy("row_a", "row_b").agg(F.collect_list(F.struct("start", "n", "part")).alias("parts"))
-    (_with_runs(texts, listed, "parts", "inner", max_broadcast_runs).select("text", "parts")
-     .mapInArrow(_single_windows(length), "window long, place long").write.parquet(f"{folder}/windows"))
-    windows = spark.read.parquet(f"{folder}/windows")
-    shared = (windows.groupBy("window").agg(F.min("place").alias("a"), F.max("place").alias("b"))
-              .where("a != b").select("window"))
-    places = (windows.join(shared, "window").select(F.floor(F.col("place") / PART).alias("part"),
-                                                    (F.col("place") % PART).alias("at"))
-              .groupBy("part").agg(F.collect_set("at").alias("at")))
-    single = (wanted.join(places, "part")
-              .select("row_a", "row_b", "start", F.explode("at").alias("at"))
-              .select("row_a", "row_b", (F.col("start") + F.col("at")).alias("start"), F.lit(1).cast("long").alias("n")))
-    runs = (repeated.union(single).groupBy("row_a", "row_b")
+    pieces, repeated = texts.mapInArrow(_first_pass(length), COLUMNS), []
+    where = F.struct("row_a", "row_b", "start", "n", "place")
+    for turn, size in enumerate(PASSES):
+        pieces.write.parquet(f"{folder}/parts-{turn}")
+        pieces = spark.read.parquet(f"{folder}/parts-{turn}")
+        (pieces.groupBy("whole").agg(F.min("core").alias("core"), F.count("*").alias("copies"),
+                                     F.min(where).alias("at")).write.parquet(f"{folder}/groups-{turn}"))
+        groups = spark.read.parquet(f"{folder}/groups-{turn}")
+        repeated.append(pieces.select("whole", "row_a", "row_b", "start", "n")
+                        .join(groups.where("copies > 1").select("whole"), "whole").drop("whole"))
+        if size > 1:
+            mixed = (groups.groupBy("core").agg(F.count("*").alias("kinds")).where("kinds > 1")
+                     .select("core").checkpoint())
+            wanted = (groups.join(bounded_broadcast(mixed), "core").groupBy("at.row_a", "at.row_b")
+                      .agg(F.collect_list(F.struct("at.start", "at.n", "at.place")).alias("parts")))
+            pieces = (_with_runs(texts, wanted, "parts", "inner", max_broadcast_runs)
+                      .select("row_a", "row_b", "text", "parts").mapInArrow(_next_pass(length, PASSES[turn + 1]), COLUMNS))
+    runs = (reduce(DataFrame.union, repeated).groupBy("row_a", "row_b")
             .agg(F.collect_set(F.struct("start", "n")).alias("_runs"))
             .withColumnsRenamed({"row_a": "_row_a", "row_b": "_row_b"}))
     schema = with_columns(docs, rest, "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, "
