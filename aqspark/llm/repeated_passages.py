@@ -118,22 +118,37 @@ def _next_pass(length: int, size: int):
     return run
 
 
-def _cut(length: int, rest: list[str], text_at: int):
+def _byte_spans(length: int):
+    """Join the runs of repeated windows of a text into spans of bytes."""
+    def run(batches):
+        for batch in batches:
+            spans = []
+            for runs in batch.column(2).to_pylist():
+                own: list[dict[str, int]] = []
+                for start, n in sorted((r["start"], r["n"]) for r in runs):
+                    if own and start <= own[-1]["end"]:
+                        own[-1]["end"] = max(own[-1]["end"], start + n - 1 + length)
+                    else:
+                        own.append({"start": start, "end": start + n - 1 + length})
+                spans.append(own)
+            kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(spans, kind)],
+                                             ["_row_a", "_row_b", "_spans"])
+
+    return run
+
+
+def _cut(rest: list[str], text_at: int):
     def run(batches):
         for batch in batches:
             out = []
-            for text, runs in zip(batch.column(text_at), batch.column(batch.num_columns - 1), strict=True):
-                data = (text.as_py() or "").encode()
-                edges = np.zeros(len(data) + 1, np.int64)
-                for r in runs.as_py() or ():
-                    edges[r["start"]] += 1
-                    edges[r["start"] + r["n"] - 1 + length] -= 1
-                gone = np.cumsum(edges)[:-1] > 0
-                steps = np.flatnonzero(np.diff(np.concatenate(([False], gone, [False])).astype(np.int8)))
-                spans = steps.reshape(-1, 2).tolist()
-                kept = np.frombuffer(data, np.uint8)[~gone].tobytes() if spans else data
-                out.append((len(data), sum(b - a for a, b in spans),
-                            [{"start": a, "end": b} for a, b in spans], kept))
+            for text, spans in zip(batch.column(text_at), batch.column(batch.num_columns - 1), strict=True):
+                data, spans, at, kept = (text.as_py() or "").encode(), spans.as_py() or [], 0, []
+                for span in spans:
+                    kept.append(data[at:span["start"]])
+                    at = span["end"]
+                kept.append(data[at:])
+                out.append((len(data), sum(s["end"] - s["start"] for s in spans), spans, b"".join(kept)))
             sizes, removed, spans, kept = zip(*out, strict=True) if out else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
                 [*(batch.column(c) for c in rest), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
@@ -183,12 +198,12 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
             pieces = (_with_runs(texts, wanted, "parts", "inner", max_broadcast_runs)
                       .select("row_a", "row_b", "text", "parts").mapInArrow(_next_pass(length, PASSES[turn + 1]), COLUMNS))
     runs = (reduce(DataFrame.union, repeated).groupBy("row_a", "row_b")
-            .agg(F.collect_set(F.struct("start", "n")).alias("_runs"))
-            .withColumnsRenamed({"row_a": "_row_a", "row_b": "_row_b"}))
+            .agg(F.collect_set(F.struct("start", "n")).alias("runs"))
+            .mapInArrow(_byte_spans(length), "_row_a long, _row_b int, _spans array<struct<start:long,end:long>>"))
     schema = with_columns(docs, rest, "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, "
                                       "kept_bytes binary, kept_sha256 string")
-    return (_with_runs(keyed, runs, "_runs", "left", max_broadcast_runs).select(*rest, "_runs")
-            .mapInArrow(_cut(length, rest, rest.index(text_col)), schema))
+    return (_with_runs(keyed, runs, "_spans", "left", max_broadcast_runs).select(*rest, "_spans")
+            .mapInArrow(_cut(rest, rest.index(text_col)), schema))
 
 
 def _with_runs(texts: DataFrame, runs: DataFrame, column: str, how: str, most: int) -> DataFrame:
