@@ -47,32 +47,37 @@ def normalize_code(c: ColumnOrName) -> Column:
 
 # ------------------------------------------------------------------- clocks
 
-def _utc_wall(ts: ColumnOrName) -> Column:
-    """The instant shifted so that session-zone field extraction yields UTC.
+def _utc_units(ts: ColumnOrName, micros: int) -> Column:
+    """Whole units of ``micros`` microseconds since 1970 in UTC.
 
-    ``to_date``/``hour``/``date_format`` read fields in the session time zone;
-    shifting by the session zone makes them read UTC in any session.
+    Arithmetic on the instant gives the same fields in every session, also
+    in hours that summer time skips or repeats.
     """
-    return F.to_utc_timestamp(_col(ts), F.current_timezone())
+    return F.floor(F.unix_micros(_col(ts)) / F.lit(micros)).cast("bigint")
 
 
 def utc_date(ts: ColumnOrName) -> Column:
     """UTC calendar date of an instant."""
-    return F.to_date(_utc_wall(ts))
+    return F.date_from_unix_date(_utc_units(ts, 86_400_000_000).cast("int"))
 
 
 def utc_hour(ts: ColumnOrName) -> Column:
     """UTC hour (0-23) of an instant, as bigint."""
-    return F.hour(_utc_wall(ts)).cast("bigint")
+    return F.pmod(_utc_units(ts, 3_600_000_000), F.lit(24)).cast("bigint")
 
 
 def date_and_hour(ts: ColumnOrName) -> tuple[Column, Column]:
     return utc_date(ts), utc_hour(ts)
 
 
+_INSTANT = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d{1,9})?)?(Z|[+-]\d\d(:?\d\d)?)$"
+
+
 def parse_instant(text: ColumnOrName) -> Column:
-    """ISO-8601 text (``Z`` or an offset) to an instant; NULL if unreadable."""
-    return _col(text).try_cast("timestamp")
+    """ISO-8601 text with a date, a time and ``Z`` or an offset to an instant;
+    NULL for anything else."""
+    c = _col(text)
+    return F.when(c.rlike(_INSTANT), c.try_cast("timestamp"))
 
 
 def hours_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
@@ -83,10 +88,12 @@ def hours_between(later: ColumnOrName, earlier: ColumnOrName) -> Column:
 def timestamp_key_text(ts: ColumnOrName) -> Column:
     """``yyyy-MM-dd HH:mm:ss[.ffffff]+00`` in UTC: the instant as it enters
     the reading key.  The fraction appears only for non-zero microseconds."""
-    wall = _utc_wall(ts)
-    micros = F.unix_micros(_col(ts)) % 1_000_000
+    micros = F.pmod(F.unix_micros(_col(ts)), F.lit(1_000_000))
+    second = F.pmod(_utc_units(ts, 1_000_000), F.lit(86_400))
+    clock = F.concat_ws(":", *(F.lpad(x.cast("string"), 2, "0") for x in (
+        F.floor(second / 3600), F.floor(second / 60) % 60, second % 60)))
     fraction = F.when(micros != 0, F.concat(F.lit("."), F.lpad(micros.cast("string"), 6, "0"))).otherwise(F.lit(""))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd HH:mm:ss"), fraction, F.lit("+00"))
+    return F.concat(utc_date(ts).cast("string"), F.lit(" "), clock, fraction, F.lit("+00"))
 
 
 def measurement_id(sensor_id: ColumnOrName, measured_at: ColumnOrName,

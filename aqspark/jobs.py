@@ -462,7 +462,7 @@ def station_daily_exceedance_hours(spark: SparkSession, data_dir: str) -> DataFr
 
 def city_pm25_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 per city and hour of day over all dates."""
-    return marts.city_pm25_hourly_profile(_star(spark, data_dir, "hourly_profile").fct)
+    return marts.city_pm25_hourly_profile(_star(spark, data_dir, "hourly_profile", match_unit=True).fct)
 
 
 def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -51,9 +51,7 @@ def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = False,
     """
     writer = _lay_out_by_date(df, small_per_date, spread_by).write.mode("overwrite") \
         .partitionBy("measured_date")
-    if replace_dates_only:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
+    writer.option("partitionOverwriteMode", "dynamic" if replace_dates_only else "static").parquet(path)
 
 
 def read_by_date(spark: SparkSession, path: str, columns) -> DataFrame:
@@ -65,7 +63,7 @@ def _save_table(df: DataFrame, name: str, path: str, partition_by_date: bool,
                 small_per_date: bool = False) -> None:
     if partition_by_date:
         df = _lay_out_by_date(df, small_per_date, None if small_per_date else "measurement_id")
-    writer = df.write.mode("overwrite").format("parquet").option("path", path)
+    writer = df.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static")
     if partition_by_date:
         writer = writer.partitionBy("measured_date")
     writer.saveAsTable(name)

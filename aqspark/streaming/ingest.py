@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from aqspark.schemas import RAW_COLUMNS
+from aqspark.schemas import RAW_COLUMNS, RAW_SCHEMA
 from aqspark.sources import messages
-from aqspark.streaming.storage import write_batch
+from aqspark.streaming.storage import read_if_exists, write_batch
 
 
 def split_batch(batch: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -54,8 +54,12 @@ def start_ingest(msgs: DataFrame, raw_root: str, quarantine_root: str, checkpoin
     ``processing_time=None`` drains everything available and stops (a
     bounded run, final partial batch included); otherwise the stream keeps
     running on that trigger.  The checkpoint records consumed offsets, so a
-    restart resumes where the last committed batch ended.
+    restart resumes where the last committed batch ended.  The raw table is
+    created if there is none, so it can be read before the first good row.
     """
+    spark = msgs.sparkSession
+    if read_if_exists(spark, raw_root) is None:
+        spark.createDataFrame([], RAW_SCHEMA).write.mode("ignore").parquet(f"{raw_root}/batch=none")
     writer = (msgs.writeStream
               .foreachBatch(lambda df, bid: ingest_batch(df, bid, raw_root, quarantine_root, on_appended))
               .option("checkpointLocation", checkpoint))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,15 +11,15 @@ from aqspark.sources.messages import from_kafka
 
 def landed_stream(spark: SparkSession, path: str, schema: StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files of a landing folder (or one landed file) in
+    """Stream a landed Parquet table, a folder of files or one file, in
     arrival order, from the first file on."""
     reader = spark.readStream.schema(schema).format("parquet")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if path.endswith(".parquet") and not path.endswith("/"):
-        folder, name = os.path.split(path)
-        return reader.option("pathGlobFilter", name).load(folder)
-    return reader.load(path)
+    # A stream takes a single file only by a pattern, so the last character
+    # becomes a class of its own; a folder of that name matches as well.
+    path = path.rstrip("/")
+    return reader.load(f"{path[:-1]}[{path[-1]}]")
 
 
 def kafka_messages(spark: SparkSession, servers: str, topics: str,
