@@ -101,7 +101,7 @@ class LineModel:
         self.transition = np.zeros((2, 2)) if transition is None else transition
 
     def fit(self, sequences: list[tuple[np.ndarray, np.ndarray]], rounds: int = 150,
-            rate: float = 2.0, shrink: float = 1e-3) -> LineModel:
+            rate: float = 1.0, momentum: float = 0.9, shrink: float = 1e-4) -> LineModel:
         """Climb the conditional log-likelihood of (features, labels) pairs;
         expected counts come from forward and backward sums.  Sequences are
         padded and handled together, so callers cut them to a bounded length."""
@@ -111,11 +111,9 @@ class LineModel:
         real = np.zeros((len(sequences), longest), bool)
         for i, (features, labels) in enumerate(sequences):
             x[i, :len(labels)], y[i, :len(labels)], real[i, :len(labels)] = features, labels, True
-        weight = np.bincount(y[real], minlength=2)
-        weight = (weight.sum() / 2 / np.maximum(weight, 1))[y[:, 0]]
         truth = np.eye(2)[y] * real[..., None]
         pairs = real[:, 1:, None, None] * truth[:, :-1, :, None] * truth[:, 1:, None, :]
-        total = (weight[:, None] * real).sum()
+        total, moves = real.sum(), [np.zeros_like(self.emission), np.zeros_like(self.transition)]
         for _ in range(rounds):
             score = (x @ self.emission) * real[..., None]
             forward, backward = score.copy(), np.zeros_like(score)
@@ -131,10 +129,11 @@ class LineModel:
             both = np.exp(forward[:, :-1, :, None] + self.transition
                           + (score + backward)[:, 1:, None, :]
                           - norm[:, None, None, None]) * real[:, 1:, None, None]
-            slope = np.einsum("s,stf,stk->fk", weight, x, truth - belief) / total
-            self.emission += rate * (slope - shrink * self.emission)
-            slope = np.einsum("s,stij->ij", weight, pairs - both) / total
-            self.transition += rate * (slope - shrink * self.transition)
+            slopes = (np.einsum("stf,stk->fk", x, truth - belief), (pairs - both).sum((0, 1)))
+            for weights, move, slope in zip((self.emission, self.transition), moves, slopes, strict=True):
+                move *= momentum
+                move += slope / total - shrink * weights
+                weights += rate * move
         return self
 
     def label(self, features: np.ndarray, rows: np.ndarray) -> np.ndarray:
