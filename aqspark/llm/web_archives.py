@@ -14,6 +14,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from datetime import datetime
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,6 +32,29 @@ RECORD_COLUMNS = ("record_id string, url string, ip string, date string, media_t
                   "http_header binary, payload binary, payload_bytes long, payload_digest string")
 #: Payloads below this size are always stored in full.
 MIN_REVISIT_BYTES = 100
+#: Limits of the Arrow batches that tasks return.
+BATCH_ROWS, BATCH_BYTES = 512, 4 << 20
+
+
+def _batched(rows: Iterator[tuple], columns: str) -> Iterator[pa.RecordBatch]:
+    """Rows as Arrow batches of at most ``BATCH_ROWS`` rows; a batch also ends
+    once it holds ``BATCH_BYTES``."""
+    kinds = {"string": pa.string(), "binary": pa.binary(), "long": pa.int64()}
+    schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in columns.split(", "))])
+
+    def batch():
+        return pa.RecordBatch.from_arrays(
+            [pa.array(v, kind) for v, kind in zip(zip(*held, strict=True), schema.types, strict=True)], schema=schema)
+
+    held, size = [], 0
+    for row in rows:
+        held.append(row)
+        size += sum(len(v) for v in row if isinstance(v, bytes))
+        if len(held) == BATCH_ROWS or size >= BATCH_BYTES:
+            yield batch()
+            held, size = [], 0
+    if held:
+        yield batch()
 
 
 def _opened(content: bytes) -> io.BufferedIOBase:
@@ -80,10 +104,8 @@ def _convert(batches):
                     header, payload = b"", body
                 digest = hashlib.sha256(payload).hexdigest()
                 name = "\n".join([record["url"], record["date"], hashlib.sha256(header).hexdigest(), digest])
-                yield pa.RecordBatch.from_arrays([pa.array([v]) for v in (
-                    str(uuid.uuid5(uuid.NAMESPACE_URL, name)), record["url"], record["ip"],
-                    _arc_date(record["date"]), record["type"], header, payload, len(payload), digest)],
-                    [c.split()[0] for c in RECORD_COLUMNS.split(", ")])
+                yield (str(uuid.uuid5(uuid.NAMESPACE_URL, name)), record["url"], record["ip"],
+                       _arc_date(record["date"]), record["type"], header, payload, len(payload), digest)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
@@ -91,7 +113,7 @@ def read_arc(spark: SparkSession, path: str) -> DataFrame:
     (from address, time and content, so equal on every run), an ISO timestamp
     and the payload's SHA-256."""
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(_convert, RECORD_COLUMNS)
+    return files.mapInArrow(lambda batches: _batched(_convert(batches), RECORD_COLUMNS), RECORD_COLUMNS)
 
 
 def _warc_member(row: dict) -> bytes:
@@ -115,13 +137,14 @@ def _warc_member(row: dict) -> bytes:
 
 def _members(batches):
     for batch in batches:
-        for row in range(batch.num_rows):
-            member = _warc_member({n: batch.column(n)[row].as_py() for n in batch.schema.names})
+        for row in chain.from_iterable(batch.slice(at, BATCH_ROWS).to_pylist()
+                                       for at in range(0, batch.num_rows, BATCH_ROWS)):
+            member = _warc_member(row)
             # Hold back the last byte, which is 0: the writer's separator
             # stands for it.  It is the top byte of a size below 16 MiB;
             # a larger record ends in an empty member instead.
             member = member if member[-1] == 0 else member + gzip.compress(b"", mtime=0)
-            yield pa.RecordBatch.from_arrays([pa.array([member[:-1]], pa.binary())], ["member"])
+            yield (member[:-1],)
 
 
 def write_warc(records: DataFrame, path: str, order: Column | None = None) -> None:
@@ -140,7 +163,7 @@ def write_warc(records: DataFrame, path: str, order: Column | None = None) -> No
     linked = (ranked.join(bounded_broadcast(firsts.checkpoint()), "payload_digest", "left")
               .withColumn("refers_to", F.when(F.col("first") != F.col("record_id"), F.col("first")))
               .withColumn("payload", F.when(F.col("refers_to").isNull(), F.col("payload"))).drop("_order", "first"))
-    (linked.mapInArrow(_members, "member binary").select(F.col("member").cast("string"))
+    (linked.mapInArrow(lambda batches: _batched(_members(batches), "member binary"), "member binary").select(F.col("member").cast("string"))
      .write.option("lineSep", "\0").text(path))
 
 
@@ -166,18 +189,15 @@ def _parse_warc(batches):
             for fields, block in warc_records(content.as_py()):
                 http = fields["content-type"].startswith("application/http")
                 header, _, payload = block.partition(b"\r\n\r\n") if http else (b"", b"", block)
-                yield pa.RecordBatch.from_arrays([pa.array([v], kind) for v, kind in (
-                    (bare(fields["warc-record-id"]), pa.string()), (fields["warc-type"], pa.string()),
-                    (bare(fields.get("warc-refers-to")), pa.string()), (fields["warc-target-uri"], pa.string()),
-                    (fields["warc-date"], pa.string()), (header, pa.binary()), (payload, pa.binary()),
-                    (fields["warc-payload-digest"].removeprefix("sha256:"), pa.string()))],
-                    [c.split()[0] for c in WARC_COLUMNS.split(", ")])
+                yield (bare(fields["warc-record-id"]), fields["warc-type"], bare(fields.get("warc-refers-to")),
+                       fields["warc-target-uri"], fields["warc-date"], header, payload,
+                       fields["warc-payload-digest"].removeprefix("sha256:"))
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """Records of the WARC files under ``path``; a revisit has no payload."""
     files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(_parse_warc, WARC_COLUMNS)
+    return files.mapInArrow(lambda batches: _batched(_parse_warc(batches), WARC_COLUMNS), WARC_COLUMNS)
 
 
 def http_field(header: Column, name: str) -> Column:
