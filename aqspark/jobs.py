@@ -442,11 +442,9 @@ def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = {"locations": table_path(data_dir, "location_pages"),
                "sensors": table_path(data_dir, "sensor_pages"),
                "measurements": table_path(data_dir, "measurement_pages")}
-    queries = harvest_streaming.start_harvest(
+    harvest_streaming.start_harvest(
         spark, landing, read_table(spark, data_dir, "city_centres"), f"{folder}/work",
-        f"{folder}/topic", processing_time=None)
-    for q in queries:
-        q.awaitTermination()
+        f"{folder}/topic", processing_time=None).awaitTermination()
     published = spark.read.parquet(f"{folder}/topic").select("payload")
     return messages.good_readings(messages.decode_messages(
         published.select(F.lit("readings").alias("topic"), F.lit(0).alias("topic_partition"),

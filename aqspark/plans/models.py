@@ -54,6 +54,19 @@ def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = False,
     writer.option("partitionOverwriteMode", "dynamic" if replace_dates_only else "static").parquet(path)
 
 
+def replace_dates(df: DataFrame, path: str, dates: DataFrame, small_per_date: bool = False,
+                  spread_by: str | None = None) -> None:
+    """Let the stored table hold exactly the rows of ``df`` on ``dates``, its
+    other dates unchanged.  A date without rows in ``df`` becomes empty.
+
+    ``df`` should be materialised: it is read twice.
+    """
+    write_by_date(df, path, True, small_per_date, spread_by)
+    filled = {r[0] for r in df.select("measured_date").distinct().collect()}
+    for date in {r[0] for r in dates.select("measured_date").distinct().collect()} - filled:
+        df.drop("measured_date").limit(0).write.mode("overwrite").parquet(f"{path}/measured_date={date}")
+
+
 def read_by_date(spark: SparkSession, path: str, columns) -> DataFrame:
     """Read a date-partitioned table back in its published column order."""
     return spark.read.parquet(path).select(*columns)
@@ -113,10 +126,10 @@ def merge_into_staging(spark: SparkSession, staging_path: str, incoming_raw: Dat
     existing = spark.read.parquet(staging_path)
     new_dates = incoming.select(utc_date("measured_at").alias("measured_date"))
     null_key_dates = existing.where(F.col("measurement_id").isNull()).select("measured_date")
-    touched = new_dates.unionByName(null_key_dates).distinct()
+    touched = materialize(new_dates.unionByName(null_key_dates).distinct())
     base = existing.join(F.broadcast(touched), "measured_date", "left_semi")
     merged = materialize(staging.merge_latest(base, incoming))
-    write_by_date(merged, staging_path, replace_dates_only=True, spread_by="measurement_id")
+    replace_dates(merged, staging_path, touched, spread_by="measurement_id")
 
 
 def backfill_daily(fct: DataFrame, mart_path: str, start: str | dt.date,

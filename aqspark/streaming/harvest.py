@@ -1,15 +1,21 @@
 """The poller as a continuous job over the three landing folders.
 
-Station and sensor listings stream into working copies; measurement pages
-drive emission.  Each micro-batch of measurement pages is joined with the
-listings landed so far (a cycle's listings land before its measurement
-pages, as the poller fetches them in that order), turned into reading
-records and published as JSON messages into a per-batch folder, so a
-replayed batch republishes nothing twice.
+One stream reads station listings, sensor lists and measurement pages, so no
+page is passed over while another kind is still to come.  Each micro-batch adds
+its pages to working copies, rebuilds the reading records of the cycle dates it
+touches from all their pages landed so far, and publishes those that no earlier
+batch has published.  A replayed batch writes its own folders again, so it
+publishes nothing twice.
+
+A station counts among the nearest of a city by the listings landed so far.  If
+the listings of one cycle land in several micro-batches, a record may therefore
+be published of a station that a later listing displaces.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -19,28 +25,24 @@ from aqspark.operators import harvest
 from aqspark.schemas import LOCATION_PAGE_SCHEMA, MEASUREMENT_PAGE_SCHEMA, SENSOR_PAGE_SCHEMA
 from aqspark.sources import messages, pages
 from aqspark.streaming.sources import landed_stream
-from aqspark.streaming.storage import read_if_exists, write_batch
+from aqspark.streaming.storage import batch_name, read_if_exists, write_batch
 
 POLL_INTERVAL = "15 minutes"
-
-
-def _trigger(writer, processing_time):
-    return writer.trigger(processingTime=processing_time) if processing_time else \
-        writer.trigger(availableNow=True)
+PAGE_SCHEMAS = {"locations": LOCATION_PAGE_SCHEMA, "sensors": SENSOR_PAGE_SCHEMA,
+                "measurements": MEASUREMENT_PAGE_SCHEMA}
 
 
 def start_harvest(spark: SparkSession, landing: dict[str, str], centres: DataFrame,
                   work_root: str, topic_root: str | None = None,
                   processing_time: str | None = POLL_INTERVAL,
-                  publish=None) -> list[StreamingQuery]:
-    """Start the listing copiers and the emitting stream.
+                  publish=None) -> StreamingQuery:
+    """Start the poller stream.
 
     ``landing`` maps ``locations``, ``sensors`` and ``measurements`` to their
     landing folders.  Each micro-batch's messages go to ``publish(messages,
     batch_id)`` when given (for example ``plans.sinks.publish_messages`` to a
-    broker), otherwise into ``topic_root/batch=<id>``.
-    ``processing_time=None`` drains what has landed and stops.  Returns the
-    three queries, emitter last.
+    broker), otherwise into a folder of their own under ``topic_root``.
+    ``processing_time=None`` drains what has landed and stops.
     """
     if publish is None:
         if topic_root is None:
@@ -48,38 +50,35 @@ def start_harvest(spark: SparkSession, landing: dict[str, str], centres: DataFra
 
         def publish(msgs: DataFrame, batch_id: int) -> None:
             write_batch(msgs, topic_root, batch_id)
-    copies = {"locations": f"{work_root}/location_pages", "sensors": f"{work_root}/sensor_pages"}
-    schemas = {"locations": LOCATION_PAGE_SCHEMA, "sensors": SENSOR_PAGE_SCHEMA}
-    queries = []
-    for kind in ("locations", "sensors"):
-        stream = landed_stream(spark, landing[kind], schemas[kind]) \
-            .withColumn("cycle_date", utc_date("cycle_at"))
-        writer = (stream.writeStream
-                  .foreachBatch(lambda df, bid, root=copies[kind]: write_batch(df, root, bid, ["cycle_date"]))
-                  .option("checkpointLocation", f"{work_root}/_checkpoints/{kind}"))
-        q = _trigger(writer, processing_time).start()
-        if processing_time is None:
-            q.awaitTermination()
-        queries.append(q)
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        listings = read_if_exists(spark, copies["locations"])
-        sensors = read_if_exists(spark, copies["sensors"])
-        if listings is None or sensors is None:
-            return
-        # Only the listings of this batch's cycle dates are read (a few
-        # dates per batch), so the scan does not grow with history.
-        dates = [r[0] for r in batch.select(utc_date("cycle_at")).distinct().collect()]
-        listings = listings.where(F.col("cycle_date").isin(dates))
-        sensors = sensors.where(F.col("cycle_date").isin(dates))
+        # A batch holds few cycle dates, and only their pages are read.
+        cycle_at = F.coalesce(*(F.col(f"{kind}.cycle_at") for kind in PAGE_SCHEMAS))
+        dates = [r[0] for r in batch.select(utc_date(cycle_at)).distinct().collect()]
+        landed = {}
+        for kind, schema in PAGE_SCHEMAS.items():
+            own = batch.where(F.col(kind).isNotNull()).select(f"{kind}.*")
+            write_batch(own.withColumn("cycle_date", utc_date("cycle_at")), f"{work_root}/{kind}", batch_id,
+                        ["cycle_date"])
+            stored = read_if_exists(spark, f"{work_root}/{kind}")
+            landed[kind] = (spark.createDataFrame([], schema) if stored is None or "cycle_date" not in stored.columns
+                            else stored.where(F.col("cycle_date").isin(dates)).select(*schema.fieldNames()))
         rows = harvest.harvest_readings(
-            pages.location_results(listings.select(*LOCATION_PAGE_SCHEMA.fieldNames())),
-            pages.sensor_results(sensors.select(*SENSOR_PAGE_SCHEMA.fieldNames())),
-            pages.measurement_results(batch), centres)
+            pages.location_results(landed["locations"]), pages.sensor_results(landed["sensors"]),
+            pages.measurement_results(landed["measurements"]), centres)
+
+        published = read_if_exists(spark, f"{work_root}/published")
+        if published is not None:
+            earlier = published.where((F.col("batch") != batch_name(spark, batch_id))
+                                      & utc_date("ingested_at").isin(dates))
+            rows = rows.exceptAll(earlier.select(*rows.columns))
+        rows = rows.checkpoint()
+        write_batch(rows, f"{work_root}/published", batch_id)
         publish(messages.encode_messages(rows), batch_id)
 
-    stream = landed_stream(spark, landing["measurements"], MEASUREMENT_PAGE_SCHEMA)
-    writer = (stream.writeStream.foreachBatch(emit)
-              .option("checkpointLocation", f"{work_root}/_checkpoints/measurements"))
-    queries.append(_trigger(writer, processing_time).start())
-    return queries
+    streams = [landed_stream(spark, landing[kind], schema).select(F.struct("*").alias(kind))
+               for kind, schema in PAGE_SCHEMAS.items()]
+    writer = (reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), streams)
+              .writeStream.foreachBatch(emit).option("checkpointLocation", f"{work_root}/_checkpoint"))
+    writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
+    return writer.start()

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 from aqspark.functions import utc_date
 from aqspark.operators import marts, staging, star
 from aqspark.operators.sizing import bounded_broadcast, materialize
-from aqspark.plans.models import write_by_date
+from aqspark.plans.models import replace_dates, write_by_date
 from aqspark.schemas import DAILY_COLUMNS, MOVING_AVERAGE_COLUMNS, RANKING_COLUMNS, STAGING_COLUMNS
 from aqspark.streaming.storage import read_if_exists
 
@@ -68,8 +68,7 @@ class IncrementalModels:
             base = existing.join(F.broadcast(touched), "measured_date", "left_semi")
             merged = staging.merge_latest(base, incoming)
         touched = materialize(touched)
-        write_by_date(materialize(merged), self.path("staging"), replace_dates_only=True,
-                      spread_by="measurement_id")
+        replace_dates(materialize(merged), self.path("staging"), touched, spread_by="measurement_id")
         return touched
 
     def staging(self) -> DataFrame:
@@ -82,9 +81,8 @@ class IncrementalModels:
                .groupBy("measured_date", "location_id")
                .agg(F.min(star.station_choice_order()).alias("s")))
         pol = stg.select("measured_date", "parameter", "unit").distinct()
-        # Computed from staging, so these writes never read what they replace.
-        write_by_date(loc, self.path("contrib_locations"), replace_dates_only=True, small_per_date=True)
-        write_by_date(pol, self.path("contrib_pollutants"), replace_dates_only=True, small_per_date=True)
+        replace_dates(materialize(loc), self.path("contrib_locations"), touched, small_per_date=True)
+        replace_dates(materialize(pol), self.path("contrib_pollutants"), touched, small_per_date=True)
 
     def dimensions(self) -> tuple[DataFrame, DataFrame]:
         loc_c = read_if_exists(self.spark, self.path("contrib_locations"))
@@ -142,8 +140,10 @@ class IncrementalModels:
             stg = stg.join(F.broadcast(touched), "measured_date", "left_semi")
         fct = star.fct_measurements(stg, bounded_broadcast(locations), bounded_broadcast(pollutants))
         fresh = materialize(marts.agg_city_daily(fct))
-        write_by_date(fresh, self.path("daily"), replace_dates_only=not rebuild_all,
-                      small_per_date=True)
+        if rebuild_all:
+            write_by_date(fresh, self.path("daily"), small_per_date=True)
+        else:
+            replace_dates(fresh, self.path("daily"), touched, small_per_date=True)
         return fresh
 
     def daily(self) -> DataFrame:

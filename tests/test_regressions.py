@@ -4,11 +4,14 @@ import datetime as dt
 import json
 
 from aqspark.functions.expressions import measurement_id, parse_instant, utc_date, utc_hour
-from aqspark.plans.models import write_by_date
+from aqspark.operators import marts, staging, star
+from aqspark.plans.models import merge_into_staging, write_by_date
 from aqspark.schemas import MESSAGE_SCHEMA
 from aqspark.sources.messages import decode_messages
 from aqspark.streaming.ingest import read_raw_table, start_ingest
+from aqspark.streaming.models import IncrementalModels
 from aqspark.streaming.sources import landed_stream
+from tests.rows import raw_frame, raw_row, ts
 
 
 def landed(spark, payloads):
@@ -67,3 +70,20 @@ def test_full_replacement_leaves_no_old_date(spark, tmp_path):
     write_by_date(dates, f"{tmp_path}/t")
     write_by_date(dates.limit(1), f"{tmp_path}/t")
     assert spark.read.parquet(f"{tmp_path}/t").count() == 1
+
+
+def test_a_reading_without_an_id_leaves_its_old_date(spark, tmp_path):
+    first = raw_frame(spark, [raw_row(parameter=None, city="A"), raw_row(measured_at=ts(3, 10), city="C")])
+    later = raw_frame(spark, [raw_row(parameter=None, city="B", measured_at=ts(2, 10), ingested_at=ts(2, 11))])
+    expected = staging.stg_measurements(first.union(later))
+
+    write_by_date(staging.stg_measurements(first), f"{tmp_path}/staging")
+    merge_into_staging(spark, f"{tmp_path}/staging", later)
+    assert sorted(r.city for r in spark.read.parquet(f"{tmp_path}/staging").collect()) == ["B", "C"]
+
+    models = IncrementalModels(spark, f"{tmp_path}/models", marts_wanted=("daily",))
+    models.apply(first)
+    models.apply(later)
+    fct = star.fct_measurements(expected, star.dim_location(expected), star.dim_pollutant(expected))
+    assert sorted(r.city for r in models.staging().collect()) == ["B", "C"]
+    assert models.daily().collect() == marts.agg_city_daily(fct).collect()

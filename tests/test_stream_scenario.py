@@ -2,6 +2,7 @@
 records, a restart, a late reading and a new field."""
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -77,27 +78,45 @@ def test_consumer_batches(spark, tmp_path):
     assert (7, 3) in flags and all(q is None for s, q in flags if s != 7)
 
 
-def test_poller_restart_publishes_nothing_twice(spark, sf0001, tmp_path):
-    landing = {"locations": f"{sf0001}/location_pages.parquet",
-               "sensors": f"{sf0001}/sensor_pages.parquet",
-               "measurements": f"{sf0001}/measurement_pages.parquet"}
-    centres = read_table(spark, sf0001, "city_centres")
-    work, topic = str(tmp_path / "work"), str(tmp_path / "topic")
-    for _ in range(2):
-        for q in start_harvest(spark, landing, centres, work, topic, processing_time=None):
-            q.awaitTermination()
+def check_published(spark, topic, data_dir):
+    """The topic holds exactly the records of the batch harvest."""
     published = spark.read.parquet(topic).select(
         F.lit("t").alias("topic"), F.lit(0).alias("topic_partition"),
         F.lit(0).cast("bigint").alias("topic_offset"), "payload")
     got = messages.good_readings(messages.decode_messages(published))
     expected = harvest.harvest_readings(
-        pages.location_results(read_table(spark, sf0001, "location_pages")),
-        pages.sensor_results(read_table(spark, sf0001, "sensor_pages")),
-        pages.measurement_results(read_table(spark, sf0001, "measurement_pages")), centres)
+        pages.location_results(read_table(spark, data_dir, "location_pages")),
+        pages.sensor_results(read_table(spark, data_dir, "sensor_pages")),
+        pages.measurement_results(read_table(spark, data_dir, "measurement_pages")),
+        read_table(spark, data_dir, "city_centres"))
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
 
 
+def test_poller_restart_publishes_nothing_twice(spark, sf0001, tmp_path):
+    landing = {"locations": f"{sf0001}/location_pages.parquet",
+               "sensors": f"{sf0001}/sensor_pages.parquet",
+               "measurements": f"{sf0001}/measurement_pages.parquet"}
+    centres = read_table(spark, sf0001, "city_centres")
+    work, topic = str(tmp_path / "work"), str(tmp_path / "topic")
+    for _ in range(2):
+        start_harvest(spark, landing, centres, work, topic, processing_time=None).awaitTermination()
+    check_published(spark, topic, sf0001)
+
+
+def test_poller_takes_pages_in_any_landing_order(spark, sf0001, tmp_path):
+    centres = read_table(spark, sf0001, "city_centres")
+    landing = {k: str(tmp_path / k) for k in ("measurements", "sensors", "locations")}
+    tables = {"measurements": "measurement_pages", "sensors": "sensor_pages", "locations": "location_pages"}
+    for folder in landing.values():
+        Path(folder).mkdir()
+    for kind, table in tables.items():
+        read_table(spark, sf0001, table).write.mode("append").parquet(landing[kind])
+        start_harvest(spark, landing, centres, str(tmp_path / "work"), str(tmp_path / "topic"),
+                      processing_time=None).awaitTermination()
+    check_published(spark, str(tmp_path / "topic"), sf0001)
+
+
 def test_poller_custom_publisher(spark, sf0001, tmp_path):
     landing = {"locations": f"{sf0001}/location_pages.parquet",
                "sensors": f"{sf0001}/sensor_pages.parquet",
@@ -107,7 +126,6 @@ def test_poller_custom_publisher(spark, sf0001, tmp_path):
     def publish(msgs, batch_id):
         msgs.withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(sent)
 
-    for q in start_harvest(spark, landing, read_table(spark, sf0001, "city_centres"),
-                           str(tmp_path / "work"), processing_time=None, publish=publish):
-        q.awaitTermination()
+    start_harvest(spark, landing, read_table(spark, sf0001, "city_centres"),
+                  str(tmp_path / "work"), processing_time=None, publish=publish).awaitTermination()
     assert spark.read.parquet(sent).count() > 0
