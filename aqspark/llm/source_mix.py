@@ -20,6 +20,9 @@ from aqspark.session import shared_root
 BUCKETS = 4096
 SHARD_TEXTS = 500
 
+#: Columns that describe what is taken of a text.
+ADDED = ["size", "source_size", "target", "taken", "repeats", "extra_words"]
+
 
 def word_count(text: Column) -> Column:
     """Runs of characters other than ASCII white space; 0 for NULL."""
@@ -85,8 +88,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget_share:
     ``docs`` named like the result are replaced.
     """
     shared_root(docs.sparkSession)
-    added = ["size", "source_size", "target", "taken", "repeats", "extra_words"]
-    rest = [c for c in docs.columns if c not in added]
+    rest = [c for c in docs.columns if c not in ADDED]
     texts = docs.select(
         *rest, word_count(F.col(text_col)).alias("size"), F.col(source_col).alias("_source"),
         F.pmod(F.xxhash64(F.lit(seed), id_col), F.lit(BUCKETS)).cast("int").alias("_bucket"),
@@ -134,3 +136,29 @@ def mix_sources(docs: DataFrame, weights: DataFrame | None = None, budget_share:
                     F.coalesce(F.col("target").cast("double"), F.lit(0.0)).alias("target"),
                     (F.col("repeats") * F.col("size") + F.col("extra_words")).alias("taken"),
                     "repeats", "extra_words"))
+
+
+def mixed_texts(docs: DataFrame, weights: DataFrame | None = None, text_col: str = "text", **options) -> DataFrame:
+    """The rows of ``docs`` as ``mix_sources`` takes them: one for each time the
+    whole text is taken and, if part of it is taken once more, one that ends
+    after ``extra_words`` words.  Texts taken 0 times are left out.
+
+    ``options`` are those of ``mix_sources``, and columns named like its result
+    are dropped.  An ``n_chars`` column is kept true to the new text.
+    """
+    mixed = mix_sources(docs, weights, text_col=text_col, **options)
+    rest = [c for c in mixed.columns if c not in ADDED]
+    part = F.when(F.col("extra_words") > 0, F.array("extra_words")).otherwise(F.array().cast("array<long>"))
+    rows = mixed.select(*rest, "size", F.explode(F.concat(
+        F.array_repeat("size", F.when(F.col("size") > 0, F.col("repeats")).otherwise(0).cast("int")), part))
+        .alias("_words"))
+    # Each match is a word with the white space before it, so the first ones
+    # make up the front of the text.
+    words = F.regexp_extract_all(text_col, F.lit(r"[\x20\x09-\x0D]*+[^\x20\x09-\x0D]++"), F.lit(0))
+    front = F.array_join(F.slice(words, F.lit(1), F.col("_words").cast("int")), "")
+    cut = F.col("_words") < F.col("size")
+    changed = {text_col: F.when(cut, front).otherwise(F.col(text_col))}
+    if "n_chars" in rest:
+        changed["n_chars"] = F.when(cut, F.length(front)).otherwise(F.col("n_chars")).cast(
+            docs.schema["n_chars"].dataType)
+    return rows.withColumns(changed).select(*rest)

@@ -12,7 +12,7 @@ from aqspark.llm.decontamination import drop_contaminated
 from aqspark.llm.ngram_join import keep_one_per_group
 from aqspark.llm.personal_data import redact_personal_data
 from aqspark.llm.quality_rules import fit_line_model, judge_quality
-from aqspark.llm.source_mix import mix_sources
+from aqspark.llm.source_mix import mixed_texts
 from aqspark.session import run_folder
 from aqspark.sources.tables import read_table
 
@@ -39,8 +39,8 @@ def personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Say how often, and how far, each document enters the mix of sources."""
-    return mix_sources(docs)
+    """Take each document as often, and as far, as the mix of sources needs."""
+    return mixed_texts(docs)
 
 
 STAGES = [("quality rules", quality), ("n-gram Jaccard join", near_duplicates),

@@ -1,8 +1,9 @@
 import re
+from collections import Counter
 
 import pytest
 
-from aqspark.llm.source_mix import apportion, mix_sources, source_targets
+from aqspark.llm.source_mix import apportion, mix_sources, mixed_texts, source_targets
 
 
 def test_apportionment_deals_to_the_highest_quotients(spark):
@@ -56,3 +57,27 @@ def test_given_weights_leave_other_sources_out(spark, odd_documents):
     rows = mix_sources(odd_documents, weights, budget_share=0.2).collect()
     taken = lambda s: sum(r.taken for r in rows if r.source == s)
     assert taken("b") == taken("ü") == 0 < taken("a") and abs(taken(None) - 3 * taken("a")) < 30
+
+
+def test_texts_are_written_as_often_and_as_far_as_taken(spark, odd_documents, no_documents):
+    docs = odd_documents.selectExpr("*", "length(text) n_chars")
+    for share in (0.3, 1.0):
+        expected = Counter()
+        for r in mix_sources(docs, budget_share=share).collect():
+            if r.size:
+                expected[r.doc_id, r.text] += r.repeats
+            if r.extra_words:
+                front = re.match(r"(?:[\x20\x09-\x0D]*[^\x20\x09-\x0D]+){%d}" % r.extra_words, r.text)[0]
+                expected[r.doc_id, r.text if r.extra_words == r.size else front] += 1
+        found = mixed_texts(docs, budget_share=share)
+        assert found.columns == docs.columns
+        rows = found.collect()
+        assert Counter((r.doc_id, r.text) for r in rows) == +expected
+        assert all(r.n_chars == len(r.text) for r in rows)
+    assert mixed_texts(no_documents).count() == 0
+    # Made-up sources of equal size that weigh 1, 2 and 3.
+    even = spark.range(300).selectExpr("id doc_id", "concat('s', id % 3) source", "repeat('word ', 20) text")
+    words = Counter()
+    for r in mixed_texts(even).collect():
+        words[r.source] += len(r.text.split())
+    assert all(abs(words[f"s{i}"] - 1000 * (i + 1)) <= 8 for i in range(3))
