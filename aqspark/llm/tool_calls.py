@@ -1,6 +1,7 @@
 """Chat formatting of tool use: calls are linked with their results, put in an
 order in which every call follows the ones it builds on, checked against the
-tools' parameters, and written as canonical JSON messages.
+tools' parameters, and written as canonical JSON messages among the others of
+the conversation.
 """
 
 from __future__ import annotations
@@ -57,37 +58,43 @@ def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
 
 
 def call_depths(calls: DataFrame) -> DataFrame:
-    """(conv_id, call_id, depth): calls that a call builds on, one after the
-    other; NULL if they form a circle.  A parent that is not among the calls
-    counts as none.
+    """(conv_id, call_id, depth, latest): calls that a call builds on, one after
+    the other, and the latest turn of these and itself; NULL if they form a
+    circle.  A parent that is not among the calls counts as none.
 
     Each step doubles the distance to the known ancestor, so the number of
     steps grows with the logarithm of the longest chain.
     """
-    own = calls.select("conv_id", "call_id", "parent_id")
+    own = calls.select("conv_id", "call_id", "parent_id", F.col("turn").alias("latest"))
     known = own.select("conv_id", F.col("call_id").alias("parent_id"), F.lit(True).alias("known"))
     jumps = (own.join(known, ["conv_id", "parent_id"], "left")
              .select("conv_id", "call_id", F.when(F.col("known"), F.col("parent_id")).alias("above"),
-                     F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth")).checkpoint())
+                     F.when(F.col("known"), 1).otherwise(0).cast("long").alias("depth"), "latest").checkpoint())
     open_now, limit = jumps.where("above is not null").count(), jumps.count()
     reach = 1
     while open_now and reach <= limit:
         further = jumps.select("conv_id", F.col("call_id").alias("above"), F.col("above").alias("next"),
-                               F.col("depth").alias("more"))
+                               F.col("depth").alias("more"), F.col("latest").alias("later"))
         jumps = (jumps.join(further, ["conv_id", "above"], "left")
                  .select("conv_id", "call_id", F.col("next").alias("above"),
-                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")).checkpoint())
+                         (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
+                         F.greatest("latest", "later").alias("latest")).checkpoint())
         open_now, reach = jumps.where("above is not null").count(), reach * 2
-    return jumps.select("conv_id", "call_id", F.when(F.col("above").isNull(), F.col("depth")).alias("depth"))
+    return jumps.select("conv_id", "call_id", *(F.when(F.col("above").isNull(), F.col(c)).alias(c)
+                                                for c in ("depth", "latest")))
 
 
-def format_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame) -> DataFrame:
-    """One row per call and one per result, with ``message`` as canonical JSON.
+def format_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFrame,
+                      messages: DataFrame | None = None) -> DataFrame:
+    """One row per call, result and plain message, with ``message`` as canonical
+    JSON.
 
     ``calls``: conv_id, turn, call_id, parent_id (the call it builds on, or
     NULL), tool, arguments (JSON text).  ``results``: conv_id, turn, call_id,
-    content.  Other columns are ignored.  Rows sorted by conv_id, depth, turn,
-    call_id and place are in topological order, each result right after its
+    content.  ``messages``, such as those of the system and the user: conv_id,
+    turn, role, content.  Other columns are ignored.  Rows sorted by conv_id,
+    position, depth, turn, call_id and place are in the order of turns, except
+    that a call waits for those it builds on and each result is right after its
     call.  ``status`` is ``ok``; ``invalid`` (see ``errors``); ``circular``;
     ``no result`` for calls; ``no call`` for results without one; or
     ``repeated`` for a further call or result under a used identifier, which
@@ -111,8 +118,10 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFram
     status = (F.when(F.col("depth").isNull(), "circular").when(F.col("errors").isNotNull(), "invalid")
               .when(F.col("answered").isNull(), "no result").otherwise("ok"))
     other = (calls.where("nth != 1").withColumn("depth", F.lit(None).cast("long"))
-             .withColumn("errors", F.lit(None).cast("array<string>")))
-    call_columns = ["conv_id", "turn", "call_id", "tool", "arguments", "depth", "errors", "status"]
+             .withColumn("errors", F.lit(None).cast("array<string>"))
+             .withColumn("latest", F.col("turn")))
+    linked = linked.withColumn("latest", F.coalesce("latest", "turn"))
+    call_columns = ["conv_id", "latest", "turn", "call_id", "tool", "arguments", "depth", "errors", "status"]
     calls_out = (linked.withColumn("status", status).select(call_columns)
                  .union(other.withColumn("status", F.when(F.col("nth") > 1, "repeated").otherwise("no result"))
                         .select(call_columns)))
@@ -122,12 +131,18 @@ def format_tool_calls(calls: DataFrame, results: DataFrame, parameters: DataFram
             F.col("call_id").alias("id"), F.lit("function").alias("type"),
             F.struct(F.col("tool").alias("name"), arguments.alias("arguments")).alias("function")))
         .alias("tool_calls")))))
-    of_call = linked.select(*keys, "depth", F.col("turn").alias("call_turn"), F.lit(True).alias("called"))
+    of_call = linked.select(*keys, "depth", "latest", F.col("turn").alias("call_turn"), F.lit(True).alias("called"))
     results_out = (results.join(of_call, keys, "left").withColumn(
         "status", F.when(F.col("nth") > 1, "repeated").when(F.col("called"), "ok").otherwise("no call"))
         .withColumn("message", canonical_json(F.to_json(F.struct(
             F.lit("tool").alias("role"), F.col("call_id").alias("tool_call_id"), "content")))))
-    return (calls_out.select("conv_id", "depth", "turn", "call_id", F.lit(0).alias("place"), "status", "errors",
-                             "message")
-            .union(results_out.select("conv_id", "depth", F.coalesce("call_turn", "turn"), "call_id", F.lit(1),
-                                      "status", F.lit(None).cast("array<string>"), "message")))
+    no_errors = F.lit(None).cast("array<string>")
+    out = (calls_out.select("conv_id", F.col("latest").alias("position"), "depth", "turn", "call_id",
+                            F.lit(0).alias("place"), "status", "errors", "message")
+           .union(results_out.select("conv_id", F.coalesce("latest", "turn"), "depth", F.coalesce("call_turn", "turn"),
+                                     "call_id", F.lit(1), "status", no_errors, "message")))
+    if messages is None:
+        return out
+    return out.union(messages.select(
+        "conv_id", "turn", F.lit(None).cast("long"), "turn", F.lit(None).cast("string"), F.lit(0), F.lit("ok"),
+        no_errors, canonical_json(F.to_json(F.struct("role", "content")))))

@@ -42,3 +42,25 @@ def test_long_chains(spark):
     rules = spark.createDataFrame([], "tool string, name string, type string, required boolean")
     rows = format_tool_calls(calls, results, rules).collect()
     assert all(r.depth == int(r.call_id) for r in rows)
+
+
+def test_plain_messages_keep_their_turns(spark):
+    # A made-up chat; call b builds on the later call c and waits for it.
+    calls = spark.createDataFrame([(1, 2, "a", None, "find", "{}"), (1, 5, "b", "c", "find", "{}"),
+                                   (1, 7, "c", "a", "find", "{}")],
+                                  "conv_id long, turn long, call_id string, parent_id string, tool string, "
+                                  "arguments string")
+    results = spark.createDataFrame([(1, 3, "a", "r"), (1, 8, "c", "s")],
+                                    "conv_id long, turn long, call_id string, content string")
+    rules = spark.createDataFrame([("find", "q", "string", False)],
+                                  "tool string, name string, type string, required boolean")
+    messages = spark.createDataFrame([(1, 0, "system", "be brief"), (1, 1, "user", "hello"), (1, 4, "user", "and?"),
+                                      (1, 6, "user", None), (1, 9, "user", "thanks")],
+                                     "conv_id long, turn long, role string, content string")
+    rows = (format_tool_calls(calls, results, rules, messages)
+            .orderBy("conv_id", "position", "depth", "turn", "call_id", "place").collect())
+    told = [json.loads(r.message) for r in rows]
+    assert [m.get("content") or m.get("tool_calls", [{}])[0].get("id") for m in told] == [
+        "be brief", "hello", "a", "r", "and?", None, "c", "s", "b", "thanks"]
+    assert told[0] == {"role": "system", "content": "be brief"}
+    assert {r.status for r in rows} == {"ok", "no result"}
