@@ -265,10 +265,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, min_percent: int = 80,
      .write.parquet(f"{folder}/classes"))
     classes = spark.read.parquet(f"{folder}/classes")
 
-    grams = classes.select("rep", "n", F.explode("prefix").alias("gram"))
-    # Of n-grams shared by the same classes, one is enough.
+    grams = classes.select("rep", "n", F.xxhash64("key").alias("mark"), F.explode("prefix").alias("gram"))
+    # Of n-grams shared by the same classes, one is enough.  Classes are told
+    # apart by their keys, since one id may stand for several.
     lists = (grams.groupBy("gram").agg(F.count("*").alias("size"),
-                                       F.bit_xor(F.xxhash64("rep")).alias("members")).where("size > 1")
+                                       F.bit_xor("mark").alias("members")).where("size > 1")
              .groupBy("size", "members").agg(F.min("gram").alias("gram")).select("gram").checkpoint())
     # A class needs a neighbour of similar size in the list.
     by_size = Window.partitionBy("gram").orderBy("n", "rep")

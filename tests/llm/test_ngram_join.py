@@ -62,3 +62,20 @@ def test_one_of_each_group_stays(odd_documents, no_documents):
     expected = {r.doc_id for r in groups.collect() if r.doc_id is None or r.doc_id == r.component_id}
     assert {r.doc_id for r in kept.collect()} == expected
     assert keep_one_per_group(no_documents).count() == 0
+
+
+def test_ids_with_several_versions_each_keep_their_links(spark):
+    # Made-up texts: each pair of ids holds two versions, all four alike in part.
+    rng = random.Random(3)
+    rows = []
+    for a in range(0, 24, 2):
+        text = [f"{a}x{rng.randrange(10 ** 6)}" for _ in range(60)]
+        text[30] = "long" * 20 + str(a)
+        for version in range(2):
+            for i in (a, a + 1):
+                words = list(text)
+                words[-1 - version] = f"v{version}i{i}"
+                rows.append((i, " ".join(words)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates(docs).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i, _ in rows}
