@@ -25,6 +25,17 @@ class Kind:
     score: float
 
 
+#: Length of an account number by the countries that use it.
+IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV", 22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST", 26: "IS TR", 27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE", 31: "MT SC",
+    32: "LC", 33: "RU",
+}
+_IBAN = "|".join(f"(?:{names.replace(' ', '|')})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}"
+                 for length, names in IBAN_LENGTHS.items())
+
 # Possessive quantifiers keep every search linear in the length of the text.
 # An address starts where its run of characters does, or right after the
 # last match.
@@ -34,7 +45,7 @@ KINDS = [
     Kind("ip", r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", ".", "ip|address|host|server", 0.6),
     Kind("card", r"[0-9](?:[ -]?[0-9])++", "", "card|visa|credit|payment", 0.6),
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", "phone|tel|call|fax|mobile", 0.6),
-    Kind("iban", r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}+(?![A-Za-z0-9])", "",
+    Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", "",
          "iban|account|bank|konto", 0.6),
 ]
 BASE_KINDS = ("email", "ip", "card", "phone")
