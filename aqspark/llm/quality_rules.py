@@ -44,8 +44,8 @@ def _line_features(data, starts, ends, sizes, word_chars, seen_before, words_in_
 
 
 def line_table(column: pa.Array):
-    """Yield (first row, row measures as a dict, row of each line, features)
-    for runs of rows; only lines with a word count."""
+    """Yield (first row, row measures as a dict, row, bytes and features of each
+    line) for runs of rows; only lines with a word count."""
     for at, to, data, offsets in text_chunks(column):
         is_word = ~WHITE_SPACE[data]
         starts, ends, first = words_of(is_word, offsets)
@@ -90,7 +90,7 @@ def line_table(column: pa.Array):
             "n_symbols": _per_row(SYMBOLS[data], offsets),
             "n_dup_lines": np.bincount(line_row[seen], minlength=rows),
             "n_repeat_words": _per_row(repeated, first),
-        }, line_row, features
+        }, line_row, line_ends - line_starts, features
 
 
 class LineModel:
@@ -180,7 +180,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_texts: int = 1500, ma
     def lines(batches):
         for batch in batches:
             quality = batch.column(1).to_numpy()
-            for at, _, row, features in line_table(batch.column(0)):
+            for at, _, row, _, features in line_table(batch.column(0)):
                 for r in np.unique(row):
                     own = features[row == r]
                     for i in range(0, len(own), max_lines):
@@ -210,7 +210,7 @@ def judge_quality(docs: DataFrame, model: LineModel, min_words: int = 10, max_re
 
     Columns of ``docs`` that carry a name of the result are replaced.  A text
     that is NULL or has no word fails the base rules.  ``content_share`` is the
-    share of the text's words-bearing lines, weighted by length, that the model
+    share of the text's words-bearing lines, weighted by bytes, that the model
     labels as content.
     """
     broadcast = docs.sparkSession.sparkContext.broadcast((model.emission, model.transition))
@@ -221,12 +221,11 @@ def judge_quality(docs: DataFrame, model: LineModel, min_words: int = 10, max_re
         lines = LineModel(*broadcast.value)
         for batch in batches:
             parts = []
-            for _, sums, row, features in line_table(batch.column(text_col)):
+            for _, sums, row, size, features in line_table(batch.column(text_col)):
                 rows = len(sums["n_words"])
-                weight = features[:, -2] + 1e-9
                 content = lines.label(features, row)
-                share = (np.bincount(row, weight * content, rows)
-                         / np.maximum(np.bincount(row, weight, rows), 1e-12))
+                share = (np.bincount(row, size * content, rows)
+                         / np.maximum(np.bincount(row, size, rows), 1))
                 failed = ((sums["n_words"] < min_words)
                           | (100 * sums["n_repeat_words"] > max_repeat_percent * sums["n_words"]))
                 parts.append([*(sums[m] for m in MEASURES), failed, share,
