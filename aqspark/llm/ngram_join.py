@@ -305,9 +305,18 @@ def near_duplicates(docs: DataFrame, words: int = 5, min_percent: int = 80,
 
 def keep_one_per_group(docs: DataFrame, words: int = 5, min_percent: int = 80,
                        id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` without the rows that are near-duplicates of a row with a
-    smaller id.  Rows without an id or without words stay."""
-    found = near_duplicates(docs, words, min_percent, id_col, text_col)
-    extra = bounded_broadcast(found.where(F.col("component_id") < F.col(id_col))
-                              .select(id_col).distinct().checkpoint())
-    return docs.join(extra, id_col, "left_anti").select(docs.columns)
+    """One row of each group of near-duplicates, that with the smallest id; any
+    id comes before NULL.  Rows that share an id are compared like others, and
+    rows without words stay."""
+    spark = docs.sparkSession
+    folder = run_folder(spark, "one-per-group")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    found = near_duplicates(rows, words, min_percent, "_row", text_col).select("_row", "component_id").checkpoint()
+    # A row alone in its component needs no choice.
+    groups = bounded_broadcast(found.where("_row != component_id").select("component_id").distinct().checkpoint())
+    members = found.join(groups, "component_id").join(rows.select("_row", F.col(id_col).alias("_id")), "_row")
+    first = members.groupBy("component_id").agg(
+        F.min(F.struct(F.col("_id").isNull(), "_id", "_row"))["_row"].alias("_first"))
+    extra = bounded_broadcast(members.join(first, "component_id").where("_row != _first").select("_row").checkpoint())
+    return rows.join(extra, "_row", "left_anti").select(docs.columns)

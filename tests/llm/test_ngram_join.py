@@ -59,11 +59,21 @@ def test_one_of_each_group_stays(odd_documents, no_documents):
     kept = keep_one_per_group(odd_documents)
     assert kept.columns == odd_documents.columns
     groups = near_duplicates(odd_documents)
-    expected = {r.doc_id for r in groups.collect() if r.doc_id is None or r.doc_id == r.component_id}
-    assert {r.doc_id for r in kept.collect()} == expected
+    # The row without an id is a copy of one that has an id.
+    expected = {r.doc_id for r in groups.collect() if r.doc_id is not None and r.doc_id == r.component_id}
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(expected)
     assert keep_one_per_group(no_documents).count() == 0
 
 
+def test_copies_under_one_id_or_none_go(spark):
+    # Made-up texts: a row delivered twice, two texts under one id, copies without an id.
+    a, b, c = (" ".join(f"{name}{i}" for i in range(30)) for name in "abc")
+    docs = spark.createDataFrame([(5, a), (5, a), (3, a), (5, b), (None, c), (None, c), (None, b), (None, None)],
+                                 "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in keep_one_per_group(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(3, a), (5, b), (None, c), (None, None)], key=str)
+
+
 def test_ids_with_several_versions_each_keep_their_links(spark):
     # Made-up texts: each pair of ids holds two versions, all four alike in part.
     rng = random.Random(3)
