@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,8 @@ from aqspark.llm.decontamination import find_benchmark_passages
 from aqspark.llm.language_mixture import fit_languages, identify_languages
 from aqspark.llm.ngram_join import near_duplicates
 from aqspark.llm.personal_data import BASE_KINDS, find_personal_data
+from aqspark.llm.phrase_mining import mine_phrases
+from aqspark.llm.piece_encoding import decode_pieces, encode_pieces, read_model
 from aqspark.llm.pseudo_likelihood import frequent_words, score_texts, train
 from aqspark.llm.quality_rules import MEASURES, fit_line_model, judge_quality
 from aqspark.llm.repeated_passages import remove_repeated_passages
@@ -82,3 +86,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     models = fit_languages(docs.where(~held_out))
     return identify_languages(docs.select("doc_id", "text", held_out.alias("held_out")), models).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def document_pieces(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Digests of each document's piece ids and of the text they decode to.
+
+    The model is by default the one in the folder ``TOKENIZER_DIR``.
+    """
+    model = read_model(model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    encoded = encode_pieces(read_table(spark, data_dir, "documents").select("doc_id", "text"), model)
+    ids = F.array_join(F.col("piece_ids").cast("array<string>"), ",")
+    return decode_pieces(encoded.select("doc_id", "piece_ids"), model).select(
+        "doc_id", F.size("piece_ids").cast("long").alias("n_tokens"),
+        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def common_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return mine_phrases(read_table(spark, data_dir, "documents"))
