@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -24,10 +23,8 @@ from aqspark.llm.text_arrays import text_chunks, with_columns
 
 #: The library's mark for a space.
 MARK = "▁"
-#: Words whose pieces a task remembers, and the longest of them.
-REMEMBERED_WORDS, REMEMBERED_LENGTH = 1 << 17, 64
-
-_NORMAL, _BYTE, _USER_DEFINED = 1, 6, 4
+#: Kinds of pieces in a model.
+_UNKNOWN, _USER_DEFINED, _BYTE = 2, 4, 6
 
 
 class CharacterMap:
@@ -76,19 +73,14 @@ class PieceEncoder:
         self.space_last = proto.trainer_spec.treat_whitespace_as_suffix
         fixed = sorted((p.piece for p in proto.pieces if p.type == _USER_DEFINED), key=len, reverse=True)
         self.fixed = re.compile(f"(?=({'|'.join(map(re.escape, fixed))}))".encode()) if fixed else None
-        self.unknown = next((i for i, p in enumerate(proto.pieces) if p.type == 2), -1)
-        self.sizes = [len(p.piece.encode()) for p in proto.pieces]
-        self.bytes = {i: int(p.piece[1:-1], 16) for i, p in enumerate(proto.pieces) if p.type == _BYTE}
-        # Without a mark inside pieces, no piece reaches over the start of a word.
-        texts = {p.piece for p in proto.pieces if p.type in (_NORMAL, _USER_DEFINED)}
-        by_word = MARK in texts and not any(" " in t or MARK in t.lstrip(MARK) for t in texts)
-        self.words = re.compile(f"{MARK}*[^{MARK}]+|{MARK}+$" if by_word and not self.space_last else r"(?s:.+)")
+        self.unknown = [i for i, p in enumerate(proto.pieces) if p.type == _UNKNOWN]
+        self.sizes = np.array([len(p.piece.encode()) for p in proto.pieces])
+        self.bytes = np.array([int(p.piece[1:-1], 16) if p.type == _BYTE else -1 for p in proto.pieces])
         # The library finds the pieces, in text that is rewritten already.
         spec.precompiled_charsmap, spec.name = b"", "identity"
         spec.add_dummy_prefix = spec.remove_extra_whitespaces = spec.escape_whitespaces = False
         proto.trainer_spec.treat_whitespace_as_suffix = False
         self.pieces = SentencePieceProcessor(model_proto=proto.SerializeToString())
-        self.remembered: dict[str, tuple[tuple[int, ...], tuple[int, ...]]] = {}
 
     def _replaced(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
         """Text after the character map, and the source byte of each byte."""
@@ -129,40 +121,25 @@ class PieceEncoder:
                            else (self.space + new, np.concatenate((added, source))))
         return new, source
 
-    def _sizes(self, word: str, ids: list[int]) -> tuple[int, ...]:
-        """Bytes of the rewritten word that each piece covers; of the byte
+    def _sizes(self, ids: np.ndarray, new: str) -> np.ndarray:
+        """Bytes of the rewritten text that each piece covers; of the byte
         pieces of one character, the last covers it all."""
-        if self.unknown in ids:
-            return tuple(len(p.encode()) for p in self.pieces.encode(word, out_type=str))
-        sizes, left, whole = [], 0, 0
-        for i in ids:
-            byte = self.bytes.get(i)
-            if byte is None:
-                sizes.append(self.sizes[i])
-                continue
-            if left == 0:
-                left = whole = 1 if byte < 0x80 else 2 if byte < 0xE0 else 3 if byte < 0xF0 else 4
-            left -= 1
-            sizes.append(0 if left else whole)
-        return tuple(sizes)
+        if np.isin(ids, self.unknown).any():
+            return np.array([len(p.encode()) for p in self.pieces.encode(new, out_type=str)])
+        byte = self.bytes[ids]
+        sizes = np.where(byte < 0, self.sizes[ids], 0)
+        for width, least, most in ((1, 0, 0x7F), (2, 0xC0, 0xDF), (3, 0xE0, 0xEF), (4, 0xF0, 0xFF)):
+            sizes[np.flatnonzero((byte >= least) & (byte <= most)) + width - 1] = width
+        return sizes
 
     def encode(self, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """(ids, starts, ends) of the pieces of each text; the spans are bytes."""
-        rewritten = [self.rewrite(t) for t in texts]
-        words = [self.words.findall(new) for new, _ in rewritten]
-        known = self.remembered
-        missing = list({w for own in words for w in own} - known.keys())
-        fresh = {w: (tuple(ids), self._sizes(w, ids))
-                 for w, ids in zip(missing, self.pieces.encode(missing, num_threads=1), strict=True)}
-        out = []
-        for own, (_, source) in zip(words, rewritten, strict=True):
-            found = [known.get(w) or fresh[w] for w in own]
-            ids = np.fromiter(chain.from_iterable(f[0] for f in found), np.int32)
-            ends = np.cumsum(np.fromiter(chain.from_iterable(f[1] for f in found), np.int64))
-            out.append((ids, source[np.concatenate(([0], ends[:-1]))[:len(ids)]], source[ends]))
-        if len(known) > REMEMBERED_WORDS:
-            known.clear()
-        known |= {w: found for w, found in fresh.items() if len(w) <= REMEMBERED_LENGTH}
+        rewritten, out = [self.rewrite(t) for t in texts], []
+        for (new, source), ids in zip(rewritten, self.pieces.encode([r[0] for r in rewritten], num_threads=1),
+                                      strict=True):
+            ids = np.array(ids, np.int32)
+            bounds = source[np.concatenate(([0], np.cumsum(self._sizes(ids, new))))]
+            out.append((ids, bounds[:-1], bounds[1:]))
         return out
 
 
