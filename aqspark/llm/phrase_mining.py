@@ -30,7 +30,7 @@ RANKED = 1 << 20
 #: direct address.
 TILE_BITS, DENSE_PAIRS = 8, 1 << 15
 #: Pairs that a task gathers before it counts them, and bytes of text at once.
-PAIRS_AT_ONCE, TEXT_AT_ONCE = 1 << 22, 1 << 22
+PAIRS_AT_ONCE, TEXT_AT_ONCE = 1 << 21, 1 << 20
 
 _ENDS_PIECE = np.zeros(256, bool)
 _ENDS_PIECE[[*b".,;:!?", *range(0x0A, 0x0E)]] = True
@@ -89,17 +89,15 @@ def count_ranked(first: np.ndarray, second: np.ndarray, size: int,
     ``size``."""
     across = (size >> TILE_BITS) + 1
     tile = (first.astype(np.int64) >> TILE_BITS) * across + (second >> TILE_BITS)
-    tiles, inverse, fill = np.unique(tile, return_inverse=True, return_counts=True)
-    full = np.flatnonzero(fill >= dense)
-    if len(full):
-        slot = np.full(len(tiles), -1)
-        slot[full] = np.arange(len(full))
-        slot = slot[inverse]
-        inside, low = slot >= 0, (1 << TILE_BITS) - 1
+    tiles, fill = np.unique(tile, return_counts=True)
+    tiles = tiles[fill >= dense]
+    if len(tiles):
+        slot = np.minimum(np.searchsorted(tiles, tile), len(tiles) - 1)
+        inside, low = tiles[slot] == tile, (1 << TILE_BITS) - 1
         cell = (slot[inside] << TILE_BITS | first[inside] & low) << TILE_BITS | second[inside] & low
-        counts = np.bincount(cell, minlength=len(full) << 2 * TILE_BITS)
+        counts = np.bincount(cell)
         cell = np.flatnonzero(counts)
-        at = tiles[full][cell >> 2 * TILE_BITS]
+        at = tiles[cell >> 2 * TILE_BITS]
         yield ((at // across << TILE_BITS) + (cell >> TILE_BITS & low),
                (at % across << TILE_BITS) + (cell & low), counts[cell])
         first, second = first[~inside], second[~inside]
