@@ -56,6 +56,23 @@ WHO_THRESHOLDS = {
     "so2": 40.0,
 }
 
+#: Molar masses of the gases in g/mol, to convert mixing ratios.
+MOLAR_MASSES = {
+    "no2": 46.0055,
+    "nox": 46.0055,
+    "no": 30.006,
+    "o3": 47.998,
+    "so2": 64.066,
+    "co": 28.010,
+    "co2": 44.010,
+}
+
+#: Litres that a mole of gas fills at 25 °C and 1 atm.
+MOLAR_VOLUME = 24.45
+
+#: The unit of the WHO limits, in both spellings of its first letter.
+MICROGRAMS = ("\u00b5g/m³", "\u03bcg/m³")
+
 #: Parameters that are measured but are not pollutants.
 NON_POLLUTANTS = ("temperature", "humidity")
 

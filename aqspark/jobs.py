@@ -11,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqspark.operators import harvest, marts, quality, staging, star
-from aqspark.plans import models, sinks
-from aqspark.plans.star import Star, build_star
+from aqspark.operators import comparison, forecast, harvest, harvest_audit, history, marts, quality, staging, star
+from aqspark.operators.sizing import materialize
+from aqspark.plans import model_tests, models, repair, sinks
+from aqspark.plans.star import Star, build_star, write_staging
 from aqspark.schemas import DAILY_COLUMNS, MESSAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS
 from aqspark.session import run_folder
 from aqspark.sources import messages, pages
 from aqspark.sources.tables import read_raw, read_table, table_path
+from aqspark.streaming import alerts
 from aqspark.streaming import harvest as harvest_streaming
 from aqspark.streaming import ingest
 from aqspark.streaming import sources as streaming_sources
@@ -307,6 +309,8 @@ def skip_tombstones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ------------------------------------------------------ stored-table jobs
 
+#: Where the stored models are registered.
+MODEL_DATABASE = "air_quality"
 #: Default cutoff of the batch upsert and range of the daily backfill.
 MERGE_CUTOFF = "2025-03-20T00:00:00Z"
 BACKFILL_RANGE = ("2025-03-05", "2025-03-07")
@@ -315,9 +319,8 @@ BACKFILL_RANGE = ("2025-03-05", "2025-03-07")
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warehouse run: store all eight models as named tables; returns the
     stored city ranking."""
-    folder = run_folder(spark, "build_models")
-    return models.build_models(spark, read_raw(spark, data_dir), folder, RANKING_AS_OF,
-                               database="air_quality_" + folder.rsplit("-", 1)[-1])
+    return models.build_models(spark, read_raw(spark, data_dir), run_folder(spark, "build_models"),
+                               RANKING_AS_OF, MODEL_DATABASE)
 
 
 def merge_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -466,3 +469,93 @@ def city_pm25_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs of missing hours in each station's series per parameter."""
     return quality.station_coverage_gaps(staging.stg_measurements(read_raw(spark, data_dir)))
+
+
+# ------------------------------------------- comparisons and forecasts
+
+#: First and last day of the default PM2.5 forecasts.
+FORECAST_DAYS = ("2025-03-22", "2025-04-01")
+#: When the daily figures that the restatement report looks back on came out.
+PUBLISHED_AT = "2025-03-20T00:00:00Z"
+
+
+def _staged(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    return write_staging(spark, staging.stg_measurements(read_raw(spark, data_dir)), run_folder(spark, job) + "/stg")
+
+
+def readings_in_standard_units(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Readings in µg/m³, tested against the WHO limits in that unit."""
+    return comparison.readings_in_standard_units(staging.stg_measurements(read_raw(spark, data_dir)))
+
+
+def sensor_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each sensor beside the others of its city in the same hours."""
+    stg = _staged(spark, data_dir, "sensor_peers")
+    return comparison.sensor_peer_comparison(comparison.readings_in_standard_units(stg), star.dim_location(stg))
+
+
+def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations with their position and latest daily PM2.5 mean."""
+    stg = _staged(spark, data_dir, "station_map")
+    return comparison.station_map(stg, star.dim_location(stg))
+
+
+def revised_daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily figures that later deliveries added, removed or revised."""
+    raw, instant = read_raw(spark, data_dir), F.lit(PUBLISHED_AT).cast("timestamp")
+    before = F.col("measured_date") < F.lit(PUBLISHED_AT[:10]).cast("date")
+    sides = [marts.agg_city_daily(build_star(spark, rows, run_folder(spark, "revised_figures")).fct.where(before))
+             for rows in (raw.where(F.col("ingested_at") < instant), raw)]
+    return comparison.revised_daily_figures(*sides)
+
+
+def weather_adjusted_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily PM2.5 per city without the effect of temperature and humidity."""
+    return comparison.weather_adjusted_pm25(staging.stg_with_frost(read_raw(spark, data_dir)))
+
+
+def forecast_city_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecasts of each city's daily PM2.5 mean, beside the actual ones."""
+    daily = materialize(_daily(spark, data_dir, "forecast"))
+    return forecast.forecast_city_pm25(daily, *FORECAST_DAYS)
+
+
+def station_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Versions of each station's name and position, stored as a named table."""
+    return models.store_table(history.station_history(read_raw(spark, data_dir)),
+                              f"{MODEL_DATABASE}.station_history", run_folder(spark, "station_history"))
+
+
+def test_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data tests on freshly stored models."""
+    build_models(spark, data_dir)
+    return model_tests.run_model_tests(spark, MODEL_DATABASE)
+
+
+test_models.__test__ = False
+
+
+def incomplete_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sensor requests with missing pages or results."""
+    return harvest_audit.incomplete_fetches(sensor_results(spark, data_dir),
+                                            read_table(spark, data_dir, "measurement_pages"))
+
+
+def plan_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours that each sensor's next request must cover."""
+    return harvest_audit.plan_harvest(location_results(spark, data_dir), sensor_results(spark, data_dir),
+                                      read_table(spark, data_dir, "city_centres"), read_raw(spark, data_dir))
+
+
+def recover_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Append readings that only the topic holds to a copy of the raw table."""
+    path = run_folder(spark, "recover_readings") + "/air_readings"
+    read_raw(spark, data_dir).write.parquet(path)
+    return repair.recover_lost_readings(spark, read_table(spark, data_dir, "topic_messages"), path)
+
+
+def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts on readings above their WHO limit, after all landed rows."""
+    folder = run_folder(spark, "alerts")
+    alerts.start_alerts(_raw_stream(spark, data_dir), f"{folder}/log", f"{folder}/_checkpoint").awaitTermination()
+    return alerts.read_alerts(spark, f"{folder}/log")

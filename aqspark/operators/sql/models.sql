@@ -32,7 +32,7 @@ stg AS (
     FROM (
         SELECT *, row_number() OVER (
             PARTITION BY measurement_id
-            ORDER BY ingested_at DESC, value DESC, city ASC, (location_id IS NULL) ASC,
+            ORDER BY ingested_at DESC, value DESC, city ASC NULLS LAST, (location_id IS NULL) ASC,
                      ingested_at, city, country_code, location_id, location_name, latitude,
                      longitude, sensor_id, parameter, value, unit, measured_at) AS rn
         FROM valid_raw

@@ -18,6 +18,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqspark import catalog
 from aqspark.functions import (
     measurement_id,
     normalize_code,
@@ -91,6 +92,7 @@ def winner_order() -> Column:
     return F.struct(
         (-F.unix_micros("ingested_at")).alias("o_ingested"),
         (-F.col("value")).alias("o_value"),
+        F.col("city").isNull().alias("o_no_city"),
         F.col("city").alias("o_city"),
         F.col("location_id").isNull().alias("o_no_station"),
         *tie_break,
@@ -105,7 +107,7 @@ def winner_columns(winner: str = "w") -> list[Column]:
 def winner_sort() -> list[Column]:
     """Sort order whose first row per reading is the winning delivery (the
     same order as ``winner_order``)."""
-    order = [F.col("ingested_at").desc(), F.col("value").desc(), F.col("city").asc(),
+    order = [F.col("ingested_at").desc(), F.col("value").desc(), F.col("city").asc_nulls_last(),
              F.col("location_id").isNull().asc()]
     return order + [F.col(c).asc_nulls_last() for c in _PAYLOAD]
 
@@ -139,6 +141,12 @@ def stg_measurements(raw: DataFrame, min_value: float | None = 0.0) -> DataFrame
     return with_reading_columns(latest_per_reading(valid_readings(raw, min_value)))
 
 
+def stg_with_frost(raw: DataFrame, coldest: float = -90.0) -> DataFrame:
+    """Staged readings whose temperatures may be below zero."""
+    least = F.when(F.col("parameter") == catalog.TEMPERATURE, coldest).otherwise(0.0)
+    return with_reading_columns(latest_per_reading(valid_readings(raw, None).where(F.col("value") >= least)))
+
+
 def merge_latest(existing: DataFrame, incoming_valid: DataFrame) -> DataFrame:
     """Upsert: combine staged rows with newly arrived valid rows.
 

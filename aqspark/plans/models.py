@@ -82,6 +82,16 @@ def _save_table(df: DataFrame, name: str, path: str, partition_by_date: bool,
     writer.saveAsTable(name)
 
 
+def store_table(df: DataFrame, name: str, path: str) -> DataFrame:
+    """Store ``df`` at ``path`` as the named table, in place of its earlier
+    version, and return the stored table."""
+    spark = df.sparkSession
+    if "." in name:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
+    _save_table(df, name, path, partition_by_date=False)
+    return spark.table(name)
+
+
 def build_models(spark: SparkSession, raw: DataFrame, location: str,
                  as_of: str | dt.date, database: str = "air_quality") -> DataFrame:
     """Build all eight models from ``raw`` in dependency order, store each
@@ -89,10 +99,13 @@ def build_models(spark: SparkSession, raw: DataFrame, location: str,
     versions), expose each under its plain name as a view for SQL and
     dashboard clients of the session, and return the stored city ranking.
 
+    A table's new version is written to ``location`` before its name points to
+    it, so readers of the earlier version are not disturbed.
+
     Every model reads its inputs back from the stored tables, so each heavy
     step (the deduplication above all) runs exactly once.
     """
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{location}'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
 
     def table(name):
         return f"{database}.{name}"
