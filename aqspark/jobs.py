@@ -280,16 +280,23 @@ def lookback_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def harvest_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Poller output: flat reading records per harvest cycle."""
-    return harvest.harvest_readings(*_pages(spark, data_dir),
-                                    read_table(spark, data_dir, "city_centres"))
+    """Poller output: flat reading records per harvest cycle, published as one
+    JSON message each."""
+    folder = run_folder(spark, "harvest")
+    harvest.harvest_readings(*_pages(spark, data_dir),
+                             read_table(spark, data_dir, "city_centres")).write.parquet(f"{folder}/readings")
+    readings = spark.read.parquet(f"{folder}/readings")
+    sinks.publish_messages(messages.encode_messages(readings), path=f"{folder}/topic")
+    return readings
 
 
 # ----------------------------------------------------------------- messages
 
 def encode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw rows encoded as JSON payloads."""
-    return messages.encode_messages(read_raw(spark, data_dir))
+    """Raw rows encoded as JSON payloads and published; returns the topic."""
+    topic = run_folder(spark, "encode_messages") + "/topic"
+    sinks.publish_messages(messages.encode_messages(read_raw(spark, data_dir)), path=topic)
+    return spark.read.parquet(topic).select("payload")
 
 
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -357,15 +364,14 @@ def distinct_raw_deliveries_stored(spark: SparkSession, data_dir: str) -> DataFr
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append each topic's good records to its own table; rows per topic."""
-    return sinks.route_by_topic(spark, read_table(spark, data_dir, "topic_messages"),
-                                run_folder(spark, "route_topics"))
+    return sinks.route_by_topic(read_table(spark, data_dir, "topic_messages"), run_folder(spark, "route_topics"))
 
 
 def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land decoded messages, adding new JSON fields as nullable columns."""
-    return sinks.land_with_schema_evolution(
-        spark, read_table(spark, data_dir, "topic_messages"),
-        run_folder(spark, "evolve_raw") + "/air_readings")
+    path = run_folder(spark, "evolve_raw") + "/air_readings"
+    sinks.land_with_schema_evolution(read_table(spark, data_dir, "topic_messages"), path)
+    return sinks.read_evolved_table(spark, path)
 
 
 # ---------------------------------------------------------------- streams
@@ -445,9 +451,10 @@ def harvest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = {"locations": table_path(data_dir, "location_pages"),
                "sensors": table_path(data_dir, "sensor_pages"),
                "measurements": table_path(data_dir, "measurement_pages")}
-    harvest_streaming.start_harvest(
-        spark, landing, read_table(spark, data_dir, "city_centres"), f"{folder}/work",
-        f"{folder}/topic", processing_time=None).awaitTermination()
+    centres = read_table(spark, data_dir, "city_centres")
+    harvest_streaming.start_harvest(spark, landing, centres, f"{folder}/work", f"{folder}/topic",
+                                    processing_time=None).awaitTermination()
+    harvest_streaming.publish_open_cycles(spark, centres, f"{folder}/work", f"{folder}/topic")
     published = spark.read.parquet(f"{folder}/topic").select("payload")
     return messages.good_readings(messages.decode_messages(
         published.select(F.lit("readings").alias("topic"), F.lit(0).alias("topic_partition"),

@@ -4,14 +4,15 @@ records, a restart, a late reading and a new field."""
 import datetime as dt
 from pathlib import Path
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from aqspark.operators import harvest
-from aqspark.plans.sinks import land_with_schema_evolution
+from aqspark.plans.sinks import land_with_schema_evolution, read_evolved_table
 from aqspark.schemas import MESSAGE_SCHEMA
 from aqspark.sources import messages, pages
 from aqspark.streaming import ingest
-from aqspark.streaming.harvest import start_harvest
+from aqspark.streaming.harvest import publish_open_cycles, start_harvest
 from aqspark.streaming.models import IncrementalModels
 from aqspark.sources.tables import read_table
 from tests.rows import raw_frame, raw_row, ts
@@ -73,7 +74,8 @@ def test_consumer_batches(spark, tmp_path):
     extra = [p[:-1] + ', "qc_flag": 3}' for p in _payloads(spark, [raw_row(sensor_id=7, value=5.0)])]
     land(extra, "b5")
     all_msgs = spark.read.option("recursiveFileLookup", "true").parquet(landing)
-    landed = land_with_schema_evolution(spark, all_msgs, str(tmp_path / "evolved"))
+    land_with_schema_evolution(all_msgs, str(tmp_path / "evolved"))
+    landed = read_evolved_table(spark, str(tmp_path / "evolved"))
     flags = sorted((r.sensor_id, r.qc_flag) for r in landed.collect())
     assert (7, 3) in flags and all(q is None for s, q in flags if s != 7)
 
@@ -101,6 +103,7 @@ def test_poller_restart_publishes_nothing_twice(spark, sf0001, tmp_path):
     work, topic = str(tmp_path / "work"), str(tmp_path / "topic")
     for _ in range(2):
         start_harvest(spark, landing, centres, work, topic, processing_time=None).awaitTermination()
+        publish_open_cycles(spark, centres, work, topic)
     check_published(spark, topic, sf0001)
 
 
@@ -114,6 +117,36 @@ def test_poller_takes_pages_in_any_landing_order(spark, sf0001, tmp_path):
         read_table(spark, sf0001, table).write.mode("append").parquet(landing[kind])
         start_harvest(spark, landing, centres, str(tmp_path / "work"), str(tmp_path / "topic"),
                       processing_time=None).awaitTermination()
+    publish_open_cycles(spark, centres, str(tmp_path / "work"), str(tmp_path / "topic"))
+    check_published(spark, str(tmp_path / "topic"), sf0001)
+
+
+def test_poller_waits_for_all_listings_of_a_cycle(spark, sf0001, tmp_path):
+    """The listings of each cycle land in several files, which the stream reads
+    one by one, with a restart in between."""
+    centres = read_table(spark, sf0001, "city_centres")
+    landing = {k: str(tmp_path / k) for k in ("measurements", "sensors", "locations")}
+    tables = {"measurements": "measurement_pages", "sensors": "sensor_pages", "locations": "location_pages"}
+    listings = read_table(spark, sf0001, "location_pages")
+    cycles = sorted(r[0] for r in listings.select("cycle_at").distinct().collect())
+    half = cycles[len(cycles) // 2]
+    for later in (False, True):
+        for kind, table in tables.items():
+            pages_ = read_table(spark, sf0001, table)
+            pages_ = pages_.where((F.col("cycle_at") >= F.lit(half)) == F.lit(later))
+            if kind != "locations":
+                pages_.coalesce(1).write.mode("append").parquet(landing[kind])
+                continue
+            # Each station alone in a page; files end in the middle of a cycle.
+            one = F.transform("results", lambda r: F.array(r))
+            alone = pages_.select("fetch_id", "cycle_at", "page", F.explode_outer(one).alias("results"))
+            order = Window.orderBy("cycle_at", F.xxhash64("results"))
+            alone = alone.withColumn("file", F.ntile(4).over(order)).persist()
+            for file in range(1, 5):
+                alone.where(F.col("file") == file).drop("file").coalesce(1).write.mode("append").parquet(landing[kind])
+        start_harvest(spark, landing, centres, str(tmp_path / "work"), str(tmp_path / "topic"),
+                      processing_time=None, max_files_per_trigger=1).awaitTermination()
+    publish_open_cycles(spark, centres, str(tmp_path / "work"), str(tmp_path / "topic"))
     check_published(spark, str(tmp_path / "topic"), sf0001)
 
 
