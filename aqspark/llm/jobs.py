@@ -62,14 +62,18 @@ def document_likelihoods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pseudo-log-likelihood of each document under a network trained on all."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     vocabulary = frequent_words(docs)
-    return score_texts(docs, train(docs, vocabulary), vocabulary).drop("text")
+    return score_texts(docs, train(docs, vocabulary), vocabulary, kept=["doc_id"])
 
 
 def without_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is left of each document without 400-byte strings that recur."""
+    """What is left of each document without 400-byte strings that recur.
+
+    In ``text``, a replacement character stands where a cut went through one.
+    """
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return remove_repeated_passages(docs).select(
-        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+        "doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256",
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("text"))
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,6 +21,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aqspark.llm.counts import most_frequent
 from aqspark.llm.text_arrays import LOWER, SpanHasher, mix, text_chunks, words_of
 from aqspark.session import run_folder
 
@@ -184,15 +185,8 @@ def _count_phrases(levels):
 
 def _ranks(table: DataFrame, most: int) -> Ranks:
     """Ranks of the most frequent entries, ``most`` at the utmost."""
-    step = F.floor(F.log2("n") * 8)
-    sizes = sorted(((r[0], r[1]) for r in table.groupBy(step).count().collect()), reverse=True)
-    held, lowest = 0, None
-    for at, size in sizes:
-        if held + size > most:
-            break
-        held, lowest = held + size, at
-    chosen = table.where(step >= (lowest if lowest is not None else F.lit(1 << 20))).select("key", "group", "n").toArrow()
-    return Ranks(*(chosen[c].to_numpy() for c in ("key", "group", "n")), held == sum(n for _, n in sizes))
+    chosen, complete = most_frequent(table, most, "key", "group", "n")
+    return Ranks(*(chosen[c].to_numpy() for c in ("key", "group", "n")), complete)
 
 
 def _key_of(words: Column) -> Column:

@@ -71,7 +71,7 @@ def _parts(data: np.ndarray, offsets: np.ndarray, length: int):
                     hashes[anchor[first]] * np.uint64(3) + part[first].astype(np.uint64))
 
 
-COLUMNS = "core long, whole long, row_a long, row_b int, start long, n long, place long"
+COLUMNS = "core long, whole long, row_a long, row_b long, start long, n long, place long"
 
 
 def _keyed(batch: pa.RecordBatch, at: int, hasher, offsets, length: int, size: int, found) -> pa.RecordBatch:
@@ -176,7 +176,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
     rest = [c for c in docs.columns if c not in added]
     # The id and a hash of the text tell rows apart; equal rows count as copies.
     number = F.col(id_col) if docs.schema[id_col].dataType == LongType() else F.xxhash64(id_col)
-    keyed = docs.select(*rest, F.coalesce(number, F.lit(-1)).alias("_row_a"), F.hash(text_col).alias("_row_b"))
+    keyed = docs.select(*rest, F.coalesce(number, F.lit(-1)).alias("_row_a"), F.xxhash64(text_col).alias("_row_b"))
     texts = keyed.where(F.octet_length(text_col) >= length).select(
         F.col("_row_a").alias("row_a"), F.col("_row_b").alias("row_b"), F.col(text_col).alias("text"))
 
@@ -199,7 +199,7 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400, id_col: str = "
                       .select("row_a", "row_b", "text", "parts").mapInArrow(_next_pass(length, PASSES[turn + 1]), COLUMNS))
     runs = (reduce(DataFrame.union, repeated).groupBy("row_a", "row_b")
             .agg(F.collect_set(F.struct("start", "n")).alias("runs"))
-            .mapInArrow(_byte_spans(length), "_row_a long, _row_b int, _spans array<struct<start:long,end:long>>"))
+            .mapInArrow(_byte_spans(length), "_row_a long, _row_b long, _spans array<struct<start:long,end:long>>"))
     schema = with_columns(docs, rest, "n_bytes long, n_removed long, removed array<struct<start:long,end:long>>, "
                                       "kept_bytes binary, kept_sha256 string")
     return (_with_runs(keyed, runs, "_spans", "left", max_broadcast_runs).select(*rest, "_spans")
