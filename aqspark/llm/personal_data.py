@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 #: Characters on each side of a span in which context words count.
 CONTEXT = 40
+#: What a context word nearby adds to the score.
+CONTEXT_SCORE = 0.3
 
 
 @dataclass(frozen=True)
 class Kind:
-    """One kind of personal data.  ``check`` confirms a matched text, ``score``
-    holds without and ``score + 0.4`` with a context word nearby."""
+    """One kind of personal data.  ``score`` holds without a word of
+    ``context`` nearby; a kind whose score lies below the limit is found only
+    next to one."""
 
     name: str
     pattern: str
@@ -47,6 +50,10 @@ KINDS = [
     Kind("phone", r"\+[0-9][ ().0-9-]+[0-9]", "+", "phone|tel|call|fax|mobile", 0.6),
     Kind("iban", rf"(?<![A-Za-z0-9])(?:{_IBAN})(?![A-Za-z0-9])", "",
          "iban|account|bank|konto", 0.6),
+    Kind("national_id", r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])", "-",
+         "ssn|social security|national id|tax id", 0.3),
+    Kind("local_phone", r"(?<![0-9+./-])(?<![0-9][ -])(?:\(0[0-9]{2,4}\) ?|0[0-9]{2,4}[ /-])[0-9]{3,4}[ -]?[0-9]{3,4}(?![ -]?[0-9])", "0",
+         "phone|tel|call|fax|mobile", 0.3),
 ]
 BASE_KINDS = ("email", "ip", "card", "phone")
 SPANS = "array<struct<kind:string,start:long,end:long,score:double>>"
@@ -86,6 +93,9 @@ def confirmed(kind: str, text: Column) -> Column:
         "card": F.when(count.between(16, 19), passes_luhn(text)).otherwise(False),
         "phone": count.between(8, 15),
         "iban": passes_mod_97(text),
+        # Numbers of these forms were never given out.
+        "national_id": ~text.rlike("^(?:000|666|9[0-9]{2})-|-00-|-0000$"),
+        "local_phone": count.between(8, 12),
     }[kind]
 
 
@@ -104,7 +114,8 @@ def _spans(kind: Kind, text: Column, min_score: float) -> Column:
         end = begin + F.length(step["text"])
         left = F.greatest(begin - CONTEXT, F.lit(0))
         near = F.substr(text, (left + 1).cast("int"), (end + CONTEXT - left).cast("int"))
-        score = F.lit(kind.score) + F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), 0.1).otherwise(0.0)
+        score = F.when(F.lower(near).rlike(rf"\b(?:{kind.context})"), min(kind.score + CONTEXT_SCORE, 1.0)) \
+            .otherwise(kind.score)
         span = F.struct(F.lit(kind.name).alias("kind"), begin.alias("start"), end.alias("end"),
                         score.cast("double").alias("score"))
         good = confirmed(kind.name, step["text"])
@@ -124,8 +135,9 @@ def find_personal_data(docs: DataFrame, min_score: float = 0.5, text_col: str =
 
     Matches of one kind never overlap; a match that fails its check is dropped
     and not searched again.  E-mail and IP addresses, card and phone numbers
-    count whatever their score; account numbers need ``min_score``.  NULL is
-    an empty text.  A column of the result's name is replaced.
+    count whatever their score; other kinds need ``min_score``, which national
+    identity numbers and phone numbers without a country reach only next to a
+    word that says what they are.  NULL is an empty text.  A column of the result's name is replaced.
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     return docs.withColumn("pii_spans", F.concat(*(_spans(k, text, min_score) for k in KINDS)))
@@ -135,12 +147,30 @@ def _marker(kind: str):
     return lambda match: F.when(confirmed(kind, match), f"[{kind.upper()}]").otherwise(match)
 
 
-def redact_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
-    """``docs`` with each confirmed span replaced by its kind in brackets, one
-    kind after the other.  NULL stays NULL; an ``n_chars`` column is kept
-    true to the new text."""
-    for kind in KINDS:
+def _redacted_in_context(kind: Kind, text: Column, min_score: float) -> Column:
+    """Text whose spans of a kind that needs context are marked."""
+    start = F.struct(F.lit(0).cast("long").alias("at"), F.lit("").alias("new"))
+
+    def between(begin: Column, end: Column) -> Column:
+        return F.substr(text, (begin + 1).cast("int"), (end - begin).cast("int"))
+
+    done = F.aggregate(_spans(kind, text, min_score), start, lambda state, span: F.struct(
+        span["end"].alias("at"),
+        F.concat(state["new"], between(state["at"], span["start"]), F.lit(f"[{kind.name.upper()}]")).alias("new")))
+    return F.concat(done["new"], between(done["at"], F.length(text).cast("long")))
+
+
+def redact_personal_data(docs: DataFrame, text_col: str = "text", min_score: float = 0.5) -> DataFrame:
+    """``docs`` with each span that ``find_personal_data`` confirms replaced by
+    its kind in brackets, one kind after the other.  NULL stays NULL; an
+    ``n_chars`` column is kept true to the new text."""
+    # Kinds that need context come first, so that no marker passes for it.
+    for kind in sorted(KINDS, key=lambda k: k.score >= min_score):
         text = F.col(text_col)
+        if kind.score < min_score:
+            docs = docs.withColumn(text_col, F.when(text.contains(kind.hint) & text.rlike(kind.pattern),
+                                                    _redacted_in_context(kind, text, min_score)).otherwise(text))
+            continue
         found = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
         marked = F.transform(found, _marker(kind.name))
         pieces = F.split(text, kind.pattern, -1)

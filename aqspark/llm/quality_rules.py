@@ -165,12 +165,27 @@ class LineModel:
         return labels
 
 
+def label_lines(sequences: list[tuple[np.ndarray, np.ndarray]],
+                sure: float = 1.0) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Give lines labels of their own, from those of their texts.
+
+    A model that sees each line alone learns what lines of good and of bad texts
+    look like.  A line on which it contradicts its text by log-odds of ``sure``
+    takes the other label; all others keep that of the text.
+    """
+    lines = [(x[i:i + 1], y[i:i + 1]) for x, y in sequences for i in range(len(y))]
+    alone = LineModel().fit(lines)
+    odds = [x @ (alone.emission[:, 1] - alone.emission[:, 0]) for x, _ in sequences]
+    return [(x, np.where(np.abs(o) > sure, o > 0, y).astype(np.int64)) for (x, y), o in zip(sequences, odds, strict=True)]
+
+
 def fit_line_model(docs: DataFrame, labels: DataFrame, max_texts: int = 1500, max_lines: int = 60,
                    id_col: str = "doc_id", text_col: str = "text") -> LineModel:
     """Fit on at most ``max_texts`` labelled texts of each quality, taken in
-    the order of a hash of their ids.  The lines of a good text count as content, those of a bad one as
-    boilerplate; texts longer than ``max_lines`` lines count with their lines
-    in pieces of that length.  Without both kinds the model is neutral and
+    the order of a hash of their ids.  The lines of a good text count as
+    content and those of a bad one as boilerplate, unless they look clearly
+    like the other kind (``label_lines``); texts longer than ``max_lines`` lines
+    count with their lines in pieces of that length.  Without both kinds the model is neutral and
     keeps every text."""
     chosen = labels.where("quality in (0, 1)").groupBy(id_col).agg(F.max("quality").alias("quality"))
     chosen = F.broadcast(chosen.where("quality = 0").orderBy(F.xxhash64(id_col), id_col).limit(max_texts)
@@ -198,7 +213,7 @@ def fit_line_model(docs: DataFrame, labels: DataFrame, max_texts: int = 1500, ma
         sequences.append((features, np.full(len(features), quality)))
     if len({y[0] for _, y in sequences}) < 2:
         return LineModel(emission=np.outer(np.eye(N_FEATURES)[-1], [0.0, 1.0]))
-    return LineModel().fit(sequences)
+    return LineModel().fit(label_lines(sequences))
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
