@@ -8,6 +8,8 @@ word by word.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -23,27 +25,37 @@ WORD[48:58] = WORD[97:123] = WORD[128:] = True
 #: in several searches, one after the other.
 MAX_ITEM_BYTES = 16 << 20
 
-_TABLE_BITS = 18
 PASSAGES = "array<struct<item_id:string,first_word:long,n_words:long>>"
 
 
+@dataclass(frozen=True)
+class Items:
+    """Words of all test items in one line: bytes, spans, codes, and the item of
+    each word."""
+
+    raw: bytes
+    starts: np.ndarray
+    ends: np.ndarray
+    codes: np.ndarray
+    item: np.ndarray
+    names: list[str | None]
+
+
 class WuManber:
-    """Search for word sequences of one length."""
-
-    def __init__(self, length: int, patterns: dict[tuple[bytes, ...], set[str]]):
-        self.length, self.block = length, min(2, length)
-        words = sorted({w for p in patterns for w in p})
-        data = np.frombuffer(b"".join(words), np.uint8)
-        ends = np.cumsum([len(w) for w in words])
-        codes = dict(zip(words, SpanHasher(data)(np.concatenate(([0], ends[:-1])), ends), strict=True))
-        self.shift = np.full(1 << _TABLE_BITS, length - self.block + 1, np.uint8)
-        self.buckets: dict[int, list[tuple[tuple[bytes, ...], set[str]]]] = {}
-        table = np.array([[codes[w] for w in p] for p in patterns], np.uint64)
-        keys = self.keys(table.reshape(-1)).reshape(table.shape)
+    """Search for the windows of ``length`` words that begin at the words
+    ``begins`` of the test items."""
+
+    def __init__(self, length: int, items: Items, begins: np.ndarray):
+        self.length, self.block, self.items = length, min(2, length), items
+        keys = self.keys(items.codes)
+        # Four slots or more for each block keep most of them free.
+        self.bits = max(18, int(len(begins) * (length - self.block + 1)).bit_length() + 2)
+        self.shift = np.full(1 << self.bits, length - self.block + 1, np.uint8)
         for at in range(self.block - 1, length):
-            np.minimum.at(self.shift, self._slot(keys[:, at]), length - 1 - at)
-        for key, pattern in zip(keys[:, -1].tolist(), patterns.items(), strict=True):
-            self.buckets.setdefault(key, []).append(pattern)
+            np.minimum.at(self.shift, self._slot(keys[begins + at]), length - 1 - at)
+        last = keys[begins + length - 1]
+        order = np.argsort(last, kind="stable")
+        self.last, self.begins = last[order], begins[order]
 
     def keys(self, codes: np.ndarray) -> np.ndarray:
         """A key of the block of words that ends at each position."""
@@ -53,41 +65,53 @@ class WuManber:
         return mix(before * np.uint64(3) + codes)
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
-        return (keys >> np.uint64(64 - _TABLE_BITS)).astype(np.int64)
+        return (keys >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def _equal(self, begin: int, start: int, word) -> bool:
+        raw, starts, ends = self.items.raw, self.items.starts, self.items.ends
+        return all(word(start + i) == raw[starts[begin + i]:ends[begin + i]] for i in range(self.length))
 
     def search(self, codes: np.ndarray, word) -> list[tuple[int, set[str]]]:
         """(position, items) of every occurrence; ``word(i)`` gives word i."""
         keys = self.keys(codes)
-        jump, at, found = self.shift[self._slot(keys)].tobytes(), self.length - 1, []
+        jumps, at, found = self.shift[self._slot(keys)], self.length - 1, []
+        # Where another block shares the slot, one step is always safe.
+        stops = np.flatnonzero(jumps == 0)
+        first, after = (np.searchsorted(self.last, keys[stops], side) for side in ("left", "right"))
+        jumps[stops[first == after]] = 1
+        buckets = dict(zip(stops.tolist(), zip(first.tolist(), after.tolist(), strict=True), strict=True))
+        jump = jumps.tobytes()
         while at < len(jump):
             step = jump[at]
             if step:
                 at += step
                 continue
             start = at - self.length + 1
-            for pattern, items in self.buckets.get(int(keys[at]), ()):
-                if all(word(start + i) == w for i, w in enumerate(pattern)):
-                    found.append((start, items))
+            names = {self.items.names[self.items.item[b]] for b in self.begins[slice(*buckets[at])]
+                     if self._equal(b, start, word)}
+            if names:
+                found.append((start, names))
             at += 1
         return found
 
 
-def _matchers(items: list[tuple[str | None, str | None]], window: int) -> list[WuManber]:
-    by_length: dict[int, dict[tuple[bytes, ...], set[str]]] = {}
-    for item_id, text in items:
-        data = LOWER[np.frombuffer((text or "").encode(), np.uint8)]
-        starts, ends, _ = words_of(WORD[data], np.array([0, len(data)]))
-        raw = data.tobytes()
-        words = [raw[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
-        size = min(window, len(words))
-        for i in range(len(words) - size + 1 if size else 0):
-            by_length.setdefault(size, {}).setdefault(tuple(words[i:i + size]), set()).add(item_id)
-    return [WuManber(n, patterns) for n, patterns in sorted(by_length.items())]
+def _matchers(rows: list[tuple[str | None, str | None]], window: int) -> list[WuManber]:
+    """A search for each length that windows have."""
+    texts = [(text or "").encode() for _, text in rows]
+    data = LOWER[np.frombuffer(b"".join(texts), np.uint8)]
+    starts, ends, first = words_of(WORD[data], np.cumsum([0, *map(len, texts)]))
+    counts = np.diff(first)
+    items = Items(data.tobytes(), starts, ends, SpanHasher(data)(starts, ends), np.repeat(np.arange(len(rows)), counts),
+                  [name for name, _ in rows])
+    # Words left in the item from each word on.
+    left = np.repeat(first[1:], counts) - np.arange(len(starts))
+    size = np.minimum(np.repeat(counts, counts), window)
+    return [WuManber(int(n), items, np.flatnonzero((size == n) & (left >= n))) for n in np.unique(size)]
 
 
-def _search(items: Broadcast, window: int, rest: list[str], text_col: str):
+def _search(held: Broadcast, rest: list[str], text_col: str):
     def run(batches):
-        matchers = _matchers(items.value, window)
+        matchers = held.value
         for batch in batches:
             totals, hits, passages = [], [], []
             earlier = batch.column("passages").to_pylist()
@@ -139,12 +163,17 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window: int =
     found = docs.select(*rest, F.lit(None).cast(PASSAGES).alias("passages"))
     for part in range(parts):
         own = items.where(F.pmod(F.xxhash64("item", "body"), F.lit(parts)) == part)
-        held = docs.sparkSession.sparkContext.broadcast([tuple(r) for r in own.toLocalIterator()])
-        found = found.mapInArrow(_search(held, window, rest, text_col), schema)
+        held = docs.sparkSession.sparkContext.broadcast(_matchers([tuple(r) for r in own.toLocalIterator()], window))
+        found = found.mapInArrow(_search(held, rest, text_col), schema)
     return found
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
-    """``docs`` without the texts that hold a passage of a test item."""
+    """``docs`` without the texts that hold a passage of a test item.
+
+    An item of fewer than ``window`` words may be common speech: it tells only
+    if such items make up half of the text.
+    """
     marked = find_benchmark_passages(docs, benchmark, window)
-    return marked.where("n_hit = 0").select(*docs.columns)
+    whole = F.exists("passages", lambda p: p["n_words"] >= window)
+    return marked.where(~whole & ((F.col("n_hit") == 0) | (2 * F.col("n_hit") < F.col("n_words")))).select(*docs.columns)

@@ -69,51 +69,108 @@ def _skip_blank(stream, blank: bytes = b"\r\n") -> bytes:
     return line
 
 
-def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
-    """Header fields and body of each record after the version block.  A file
-    that is cut short ends with its last whole record."""
-    stream = _opened(content)
+def _arc_date(text: str) -> str:
+    return datetime.strptime(text.ljust(14, "0")[:14], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+
+
+def _arc_header(line: bytes, fields: list[str]) -> dict[str, str] | None:
+    """Header fields of a record, or None for a line that is no header."""
+    # Only the address may hold spaces.
+    values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields) - 1)
+    record = dict(zip(fields, values, strict=False))
+    length, date = record.get("length", ""), record.get("date", "")
+    if len(values) < len(fields) or not (length.isascii() and length.isdigit() and date.isascii() and date.isdigit()):
+        return None
+    return record
+
+
+def arc_records(content: bytes) -> Iterator[tuple[dict[str, str] | None, bytes]]:
+    """Header fields and body of each record after the version block.
+
+    What cannot be read comes with None instead of fields: a file of an unknown
+    version whole, a record with an impossible date, and all that follows a
+    malformed header line up to the next well-formed one.  A file that is cut
+    short ends with its last whole record.
+    """
+    stream, aside = _opened(content), []
     try:
-        head = _skip_blank(stream).decode("utf-8", "replace").split()
-        if not head or not head[0].startswith("filedesc:"):
+        head = _skip_blank(stream)
+        if not head:
+            return
+        length = head.split()[-1]
+        about = stream.read(int(length)) if length.isdigit() else b""
+        fields = ARC_FIELDS.get(about.split(None, 1)[0].decode("latin-1") if about.strip() else "")
+        if not head.startswith(b"filedesc:") or fields is None:
+            yield None, head + about + stream.read()
             return
-        version = stream.read(int(head[-1])).split(None, 1)[0].decode()
-        fields = ARC_FIELDS[version]
         while line := _skip_blank(stream):
-            # Only the address may hold spaces.
-            values = line.decode("utf-8", "replace").rstrip("\r\n").rsplit(" ", len(fields) - 1)
-            record = dict(zip(fields, values, strict=True))
+            record = _arc_header(line, fields)
+            if record is None:
+                aside.append(line)
+                continue
             body = stream.read(int(record["length"]))
             if len(body) < int(record["length"]):
-                return
+                break
+            if aside:
+                yield None, b"".join(aside)
+                aside = []
+            try:
+                record["date"] = _arc_date(record["date"])
+            except ValueError:
+                record, body = None, line + body
             yield record, body
     except (EOFError, zlib.error):
-        return
+        pass
+    if aside:
+        yield None, b"".join(aside)
 
 
-def _arc_date(text: str) -> str:
-    return datetime.strptime(text.ljust(14, "0")[:14], "%Y%m%d%H%M%S").strftime("%Y-%m-%dT%H:%M:%SZ")
+def _convert(root: str):
+    def run(batches):
+        for batch in batches:
+            for path, content in zip(*batch.columns, strict=True):
+                place = path.as_py().rpartition(root)[2]
+                for number, (record, body) in enumerate(arc_records(content.as_py())):
+                    if record is None:
+                        continue
+                    header, blank, payload = body.partition(b"\r\n\r\n")
+                    if not blank or not header.startswith(b"HTTP/"):
+                        header, payload = b"", body
+                    digest = hashlib.sha256(payload).hexdigest()
+                    name = "\n".join([place, str(number), record["url"], record["date"], digest])
+                    yield (str(uuid.uuid5(uuid.NAMESPACE_URL, name)), record["url"], record["ip"], record["date"],
+                           record["type"], header, payload, len(payload), digest)
 
+    return run
+
+
+def _files(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.format("binaryFile").load(path).select("path", "content")
 
-def _convert(batches):
-    for batch in batches:
-        for content in batch.column(0):
-            for record, body in arc_records(content.as_py()):
-                header, blank, payload = body.partition(b"\r\n\r\n")
-                if not blank or not header.startswith(b"HTTP/"):
-                    header, payload = b"", body
-                digest = hashlib.sha256(payload).hexdigest()
-                name = "\n".join([record["url"], record["date"], hashlib.sha256(header).hexdigest(), digest])
-                yield (str(uuid.uuid5(uuid.NAMESPACE_URL, name)), record["url"], record["ip"],
-                       _arc_date(record["date"]), record["type"], header, payload, len(payload), digest)
+
+def unreadable_parts(spark: SparkSession, path: str) -> DataFrame:
+    """What ``read_arc`` leaves out: ``file``, number of ``parts`` and ``bytes``
+    of each file that has any."""
+    def count(batches):
+        for batch in batches:
+            for file, content in zip(*batch.columns, strict=True):
+                sizes = [len(body) for record, body in arc_records(content.as_py()) if record is None]
+                if sizes:
+                    yield file.as_py(), len(sizes), sum(sizes)
+
+    columns = "file string, parts long, bytes long"
+    return _files(spark, path).mapInArrow(lambda batches: _batched(count(batches), columns), columns)
 
 
 def read_arc(spark: SparkSession, path: str) -> DataFrame:
     """Records of the ARC files under ``path``, with a synthesised identifier
-    (from address, time and content, so equal on every run), an ISO timestamp
-    and the payload's SHA-256."""
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(lambda batches: _batched(_convert(batches), RECORD_COLUMNS), RECORD_COLUMNS)
+    (from place, address, time and content, so equal on every run and different
+    for repeated records), an ISO timestamp and the payload's SHA-256.
+
+    Unreadable parts are left out; see ``unreadable_parts``.
+    """
+    convert = _convert(path.rstrip("/").rpartition("/")[2])
+    return _files(spark, path).mapInArrow(lambda batches: _batched(convert(batches), RECORD_COLUMNS), RECORD_COLUMNS)
 
 
 def _warc_member(row: dict) -> bytes:
