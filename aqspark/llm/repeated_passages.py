@@ -138,24 +138,27 @@ def _byte_spans(length: int):
     return run
 
 
+#: Texts that are cut, and returned, at once.
+CUT_ROWS = 512
+
+
 def _cut(rest: list[str], text_at: int):
+    kind = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
+
     def run(batches):
-        for batch in batches:
+        for batch in (b.slice(at, CUT_ROWS) for b in batches for at in range(0, b.num_rows, CUT_ROWS)):
             out = []
             for text, spans in zip(batch.column(text_at), batch.column(batch.num_columns - 1), strict=True):
                 data, spans, at, kept = (text.as_py() or "").encode(), spans.as_py() or [], 0, []
                 for span in spans:
                     kept.append(data[at:span["start"]])
                     at = span["end"]
-                kept.append(data[at:])
-                out.append((len(data), sum(s["end"] - s["start"] for s in spans), spans, b"".join(kept)))
-            sizes, removed, spans, kept = zip(*out, strict=True) if out else ((), (), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [*(batch.column(c) for c in rest), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()),
-                 pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
-                 pa.array(kept, pa.binary()),
-                 pa.array([hashlib.sha256(k).hexdigest() for k in kept], pa.string())],
-                [*rest, "n_bytes", "n_removed", "removed", "kept_bytes", "kept_sha256"])
+                kept = b"".join([*kept, data[at:]])
+                out.append((len(data), len(data) - len(kept), spans, kept, hashlib.sha256(kept).hexdigest()))
+            columns = [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), kind, pa.binary(),
+                                                                            pa.string()), strict=True)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), *columns],
+                                             [*rest, "n_bytes", "n_removed", "removed", "kept_bytes", "kept_sha256"])
 
     return run
 
