@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aqspark.operators import comparison, forecast, harvest, harvest_audit, history, marts, quality, staging, star
+from aqspark.operators import air_maps, comparison, forecast, harvest, harvest_audit, history, marts, quality, staging, star
 from aqspark.operators.sizing import materialize
 from aqspark.plans import model_tests, models, repair, sinks
 from aqspark.plans.star import Star, build_star, write_staging
@@ -23,7 +23,7 @@ from aqspark.streaming import alerts
 from aqspark.streaming import harvest as harvest_streaming
 from aqspark.streaming import ingest
 from aqspark.streaming import sources as streaming_sources
-from aqspark.streaming.models import IncrementalModels, start_model_refresh
+from aqspark.streaming.models import IncrementalModels, IncrementalNowcast, start_model_refresh
 
 #: Reference date of the thirty-day league table in the default jobs.
 RANKING_AS_OF = "2025-04-10"
@@ -566,3 +566,21 @@ def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = run_folder(spark, "alerts")
     alerts.start_alerts(_raw_stream(spark, data_dir), f"{folder}/log", f"{folder}/_checkpoint").awaitTermination()
     return alerts.read_alerts(spark, f"{folder}/log")
+
+
+#: The day that the default PM2.5 surface shows.
+SURFACE_DAY = "2025-03-20"
+
+
+def pm25_surface(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A day's PM2.5 on a fine grid around every city."""
+    stg = _staged(spark, data_dir, "pm25_surface")
+    return air_maps.pm25_surface(stg, star.dim_location(stg), read_table(spark, data_dir, "city_centres"), SURFACE_DAY)
+
+
+def stream_station_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly PM2.5 NowCast per station, kept current as raw rows stream in."""
+    folder = run_folder(spark, "nowcast")
+    nowcast = IncrementalNowcast(spark, folder)
+    start_model_refresh(_raw_stream(spark, data_dir), nowcast, f"{folder}/_checkpoint").awaitTermination()
+    return nowcast.read()

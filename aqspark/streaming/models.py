@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 
 from aqspark.functions import utc_date
 from aqspark.operators import marts, staging, star
+from aqspark.operators.air_maps import station_nowcast
 from aqspark.operators.sizing import bounded_broadcast, materialize
 from aqspark.plans.models import replace_dates, write_by_date
 from aqspark.schemas import DAILY_COLUMNS, MOVING_AVERAGE_COLUMNS, RANKING_COLUMNS, STAGING_COLUMNS
@@ -209,7 +210,31 @@ class IncrementalModels:
         return df.select(*columns) if columns else df
 
 
-def start_model_refresh(raw_stream: DataFrame, models: IncrementalModels, checkpoint: str,
+class IncrementalNowcast:
+    """Stored NowCasts under ``root``, kept equal to those of all raw rows
+    merged so far.  A late or corrected reading renews those of its own date and
+    of the next, which its twelve hours reach."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.models = IncrementalModels(spark, root, marts_wanted=())
+
+    def apply(self, raw_rows: DataFrame, batch_id: int | None = None) -> None:
+        if raw_rows.isEmpty():
+            return
+        touched = self.models.upsert_staging(raw_rows)
+        around = lambda *days: touched.select(F.explode(F.array(*(F.date_add("measured_date", d) for d in days)))
+                                              .alias("measured_date")).distinct()
+        dates = materialize(around(0, 1))
+        stg = self.models.staging().join(F.broadcast(around(-1, 0, 1)), "measured_date", "left_semi")
+        fresh = station_nowcast(stg).withColumn("measured_date", utc_date("nowcast_at"))
+        replace_dates(materialize(fresh.join(F.broadcast(dates), "measured_date", "left_semi")),
+                      self.models.path("nowcast"), dates, small_per_date=True)
+
+    def read(self) -> DataFrame:
+        return self.models.read("nowcast").drop("measured_date")
+
+
+def start_model_refresh(raw_stream: DataFrame, models: IncrementalModels | IncrementalNowcast, checkpoint: str,
                         processing_time: str | None = None):
     """Fold a stream of raw rows into ``models`` after every micro-batch."""
     writer = (raw_stream.writeStream
