@@ -337,7 +337,7 @@ def merge_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
     path = run_folder(spark, "merge_staging") + "/stg_measurements"
     models.write_by_date(staging.stg_measurements(raw.where(F.col("ingested_at") < cutoff)), path,
-                         spread_by="measurement_id")
+                         large=True)
     models.merge_into_staging(spark, path, raw.where(F.col("ingested_at") >= cutoff))
     return models.read_by_date(spark, path, STAGING_COLUMNS)
 
@@ -376,12 +376,19 @@ def evolve_raw_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- streams
 
+#: Landed files that a micro-batch takes at most, so that a backlog is worked
+#: off in steps.
+FILES_PER_BATCH = 1000
+
+
 def _messages_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming_sources.landed_stream(spark, table_path(data_dir, "topic_messages"), MESSAGE_SCHEMA)
+    return streaming_sources.landed_stream(spark, table_path(data_dir, "topic_messages"), MESSAGE_SCHEMA,
+                                            FILES_PER_BATCH)
 
 
 def _raw_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streaming_sources.landed_stream(spark, table_path(data_dir, "air_readings"), RAW_SCHEMA)
+    return streaming_sources.landed_stream(spark, table_path(data_dir, "air_readings"), RAW_SCHEMA,
+                                            FILES_PER_BATCH)
 
 
 def ingest_messages(spark: SparkSession, data_dir: str) -> DataFrame:

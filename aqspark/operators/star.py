@@ -32,10 +32,11 @@ def dim_location(stg: DataFrame) -> DataFrame:
     """One row per known station with a ``"lat, lon"`` map label.
 
     A station seen with several attribute sets (renamed or moved) keeps the
-    set that sorts first.  One aggregate, no distinct pass: the minimum over
-    duplicates equals the minimum over distinct sets.
+    set that sorts first.  Distinct sets are taken first: that is a hashed
+    aggregate, while the minimum of sets, which hold text, sorts its input.
     """
     chosen = (stg.where(F.col("location_id").isNotNull())
+              .select("location_id", *_STATION_ATTRS).distinct()
               .groupBy("location_id")
               .agg(F.min(station_choice_order()).alias("s")))
     return chosen.select(

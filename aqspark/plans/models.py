@@ -24,24 +24,23 @@ MODEL_NAMES = ("stg_measurements", "dim_location", "dim_pollutant", "fct_measure
                "agg_city_daily", "moving_average", "city_ranking", "temperature_pm25_pairs")
 
 
-def _lay_out_by_date(df: DataFrame, small_per_date: bool, spread_by: str | None) -> DataFrame:
+def _lay_out_by_date(df: DataFrame, small_per_date: bool, large: bool) -> DataFrame:
     if small_per_date:
         return df.repartition("measured_date")
-    if spread_by:
-        return df.repartitionByRange("measured_date", spread_by)
+    if large:
+        return df.hint("rebalance", "measured_date")
     return df.sortWithinPartitions("measured_date")
 
 
 def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = False,
-                  small_per_date: bool = False, spread_by: str | None = None) -> None:
+                  small_per_date: bool = False, large: bool = False) -> None:
     """Write ``df`` partitioned by measured_date.
 
     Three layouts:
 
-    * ``spread_by`` (large tables): range-partition on (date, ``spread_by``)
-      so each task holds a contiguous slice of dates; the sampled range
-      bounds split a heavy date across tasks, and the file count follows the
-      data volume plus the dates, not tasks times dates.
+    * ``large``: rows are shuffled by date, and adaptive execution splits heavy
+      dates and joins light ones to the advised partition size, so the file
+      count follows the data volume.
     * ``small_per_date`` (rows per date bounded, such as marts keyed by city
       and parameter): one file per date.
     * otherwise rows are sorted by date within each task; no shuffle.
@@ -49,19 +48,19 @@ def write_by_date(df: DataFrame, path: str, replace_dates_only: bool = False,
     ``replace_dates_only`` replaces only the dates present in ``df`` and
     keeps all others.
     """
-    writer = _lay_out_by_date(df, small_per_date, spread_by).write.mode("overwrite") \
+    writer = _lay_out_by_date(df, small_per_date, large).write.mode("overwrite") \
         .partitionBy("measured_date")
     writer.option("partitionOverwriteMode", "dynamic" if replace_dates_only else "static").parquet(path)
 
 
 def replace_dates(df: DataFrame, path: str, dates: DataFrame, small_per_date: bool = False,
-                  spread_by: str | None = None) -> None:
+                  large: bool = False) -> None:
     """Let the stored table hold exactly the rows of ``df`` on ``dates``, its
     other dates unchanged.  A date without rows in ``df`` becomes empty.
 
     ``df`` should be materialised: it is read twice.
     """
-    write_by_date(df, path, True, small_per_date, spread_by)
+    write_by_date(df, path, True, small_per_date, large)
     filled = {r[0] for r in df.select("measured_date").distinct().collect()}
     for date in {r[0] for r in dates.select("measured_date").distinct().collect()} - filled:
         df.drop("measured_date").limit(0).write.mode("overwrite").parquet(f"{path}/measured_date={date}")
@@ -75,7 +74,7 @@ def read_by_date(spark: SparkSession, path: str, columns) -> DataFrame:
 def _save_table(df: DataFrame, name: str, path: str, partition_by_date: bool,
                 small_per_date: bool = False) -> None:
     if partition_by_date:
-        df = _lay_out_by_date(df, small_per_date, None if small_per_date else "measurement_id")
+        df = _lay_out_by_date(df, small_per_date, not small_per_date)
     writer = df.write.mode("overwrite").format("parquet").option("path", path).option("partitionOverwriteMode", "static")
     if partition_by_date:
         writer = writer.partitionBy("measured_date")
@@ -142,7 +141,7 @@ def merge_into_staging(spark: SparkSession, staging_path: str, incoming_raw: Dat
     touched = materialize(new_dates.unionByName(null_key_dates).distinct())
     base = existing.join(F.broadcast(touched), "measured_date", "left_semi")
     merged = materialize(staging.merge_latest(base, incoming))
-    replace_dates(merged, staging_path, touched, spread_by="measurement_id")
+    replace_dates(merged, staging_path, touched, large=True)
 
 
 def backfill_daily(fct: DataFrame, mart_path: str, start: str | dt.date,

@@ -69,7 +69,7 @@ class IncrementalModels:
             base = existing.join(F.broadcast(touched), "measured_date", "left_semi")
             merged = staging.merge_latest(base, incoming)
         touched = materialize(touched)
-        replace_dates(materialize(merged), self.path("staging"), touched, spread_by="measurement_id")
+        replace_dates(materialize(merged), self.path("staging"), touched, large=True)
         return touched
 
     def staging(self) -> DataFrame:
@@ -79,6 +79,8 @@ class IncrementalModels:
     def refresh_contributions(self, touched: DataFrame) -> None:
         stg = self.staging().join(F.broadcast(touched), "measured_date", "left_semi")
         loc = (stg.where(F.col("location_id").isNotNull())
+               .select("measured_date", "location_id", "location_name", "city", "country_code", "latitude", "longitude")
+               .distinct()
                .groupBy("measured_date", "location_id")
                .agg(F.min(star.station_choice_order()).alias("s")))
         pol = stg.select("measured_date", "parameter", "unit").distinct()
