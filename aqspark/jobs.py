@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aqspark.operators import air_maps, comparison, forecast, harvest, harvest_audit, history, marts, quality, staging, star
+from aqspark.operators import pollution_events as smog
 from aqspark.operators.sizing import materialize
 from aqspark.plans import model_tests, models, repair, sinks
 from aqspark.plans.star import Star, build_star, write_staging
@@ -585,6 +586,12 @@ def pm25_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     return air_maps.pm25_surface(stg, star.dim_location(stg), read_table(spark, data_dir, "city_centres"), SURFACE_DAY)
 
 
+def pollution_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Regional smog events: polluted hours of neighbouring stations joined."""
+    stg = _staged(spark, data_dir, "pollution_events")
+    return smog.pollution_events(stg, star.dim_location(stg))
+
+
 def stream_station_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly PM2.5 NowCast per station, kept current as raw rows stream in."""
     folder = run_folder(spark, "nowcast")
