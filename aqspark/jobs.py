@@ -15,9 +15,9 @@ from aqspark.operators import air_maps, comparison, forecast, harvest, harvest_a
 from aqspark.operators import pollution_events as smog
 from aqspark.operators.sizing import materialize
 from aqspark.plans import model_tests, models, repair, sinks
-from aqspark.plans.star import Star, build_star, write_staging
+from aqspark.plans.star import build_star, shared_star
 from aqspark.schemas import DAILY_COLUMNS, MESSAGE_SCHEMA, RAW_COLUMNS, RAW_SCHEMA, STAGING_COLUMNS
-from aqspark.session import run_folder
+from aqspark.session import run_folder, scratch_folder
 from aqspark.sources import messages, pages
 from aqspark.sources.tables import read_raw, read_table, table_path
 from aqspark.streaming import alerts
@@ -30,12 +30,8 @@ from aqspark.streaming.models import IncrementalModels, IncrementalNowcast, star
 RANKING_AS_OF = "2025-04-10"
 
 
-def _star(spark: SparkSession, data_dir: str, job: str, **kw) -> Star:
-    return build_star(spark, read_raw(spark, data_dir), run_folder(spark, job), **kw)
-
-
-def _daily(spark: SparkSession, data_dir: str, job: str, **kw) -> DataFrame:
-    return marts.agg_city_daily(_star(spark, data_dir, job, **kw).fct)
+def _daily(spark: SparkSession, data_dir: str, **kw) -> DataFrame:
+    return marts.agg_city_daily(shared_star(spark, data_dir, **kw).fct)
 
 
 # ------------------------------------------------------------------ models
@@ -57,105 +53,105 @@ def dim_pollutant(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fct_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enriched readings tested against WHO limits."""
-    return _star(spark, data_dir, "fct_measurements").fct
+    return shared_star(spark, data_dir).fct
 
 
 def fct_measurements_unit_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact joined to pollutants on parameter and unit: one row per reading."""
-    return _star(spark, data_dir, "fct_unit_matched", match_unit=True).fct
+    return shared_star(spark, data_dir, match_unit=True).fct
 
 
 def agg_city_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily statistics and PM2.5 risk per city and pollutant."""
-    return _daily(spark, data_dir, "agg_city_daily")
+    return _daily(spark, data_dir)
 
 
 def agg_city_daily_unit_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily mart on the unit-matched fact."""
-    return _daily(spark, data_dir, "agg_city_daily_unit_matched", match_unit=True)
+    return _daily(spark, data_dir, match_unit=True)
 
 
 def moving_average(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 7- and 3-row moving averages, change and trend per city."""
-    return marts.moving_average(_daily(spark, data_dir, "moving_average"))
+    return marts.moving_average(_daily(spark, data_dir))
 
 
 def moving_average_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     """PM2.5 moving averages over calendar days."""
-    return marts.moving_average(_daily(spark, data_dir, "moving_average_calendar"), calendar=True)
+    return marts.moving_average(_daily(spark, data_dir), calendar=True)
 
 
 def moving_average_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Latest moving-average row per city."""
-    return marts.moving_average_kpis(marts.moving_average(_daily(spark, data_dir, "kpis")))
+    return marts.moving_average_kpis(marts.moving_average(_daily(spark, data_dir)))
 
 
 def city_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moving-average series of the default cities and dates."""
-    return marts.city_trend(marts.moving_average(_daily(spark, data_dir, "city_trend")))
+    return marts.city_trend(marts.moving_average(_daily(spark, data_dir)))
 
 
 def city_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Thirty-day PM2.5 league table."""
-    return marts.city_ranking(_daily(spark, data_dir, "city_ranking"), RANKING_AS_OF)
+    return marts.city_ranking(_daily(spark, data_dir), RANKING_AS_OF)
 
 
 def city_ranking_latest_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """League table labelled with each city's latest daily label."""
-    return marts.city_ranking(_daily(spark, data_dir, "ranking_latest"), RANKING_AS_OF, label="latest")
+    return marts.city_ranking(_daily(spark, data_dir), RANKING_AS_OF, label="latest")
 
 
 def city_ranking_worst_label(spark: SparkSession, data_dir: str) -> DataFrame:
     """League table labelled with each city's worst band."""
-    return marts.city_ranking(_daily(spark, data_dir, "ranking_worst"), RANKING_AS_OF, label="worst")
+    return marts.city_ranking(_daily(spark, data_dir), RANKING_AS_OF, label="worst")
 
 
 def top_polluted_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most polluted cities of the league table."""
     return marts.top_polluted_cities(
-        marts.city_ranking(_daily(spark, data_dir, "top_cities"), RANKING_AS_OF))
+        marts.city_ranking(_daily(spark, data_dir), RANKING_AS_OF))
 
 
 def exposure_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily PM2.5 risk score and label per city."""
-    return marts.exposure_risk_score(_daily(spark, data_dir, "exposure"))
+    return marts.exposure_risk_score(_daily(spark, data_dir))
 
 
 def city_risk_band_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days per city in each PM2.5 risk band."""
-    return marts.city_risk_band_days(marts.exposure_risk_score(_daily(spark, data_dir, "band_days")))
+    return marts.city_risk_band_days(marts.exposure_risk_score(_daily(spark, data_dir)))
 
 
 def hourly_city_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly mean of every parameter per city."""
-    return marts.hourly_city_means(_star(spark, data_dir, "hourly_means").fct)
+    return marts.hourly_city_means(shared_star(spark, data_dir).fct)
 
 
 def temperature_pm25_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperature and PM2.5 means per city, paired."""
-    return marts.temperature_pm25_pairs(_star(spark, data_dir, "pairs").fct)
+    return marts.temperature_pm25_pairs(shared_star(spark, data_dir).fct)
 
 
 def temperature_pm25_pairs_all_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs built on a staging that keeps negative readings."""
     return marts.temperature_pm25_pairs(
-        _star(spark, data_dir, "pairs_all_values", min_value=None).fct)
+        shared_star(spark, data_dir, min_value=None).fct)
 
 
 def series_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Temperature/PM2.5 Pearson correlation per city."""
     return marts.series_correlation(
-        marts.temperature_pm25_pairs(_star(spark, data_dir, "correlation").fct))
+        marts.temperature_pm25_pairs(shared_star(spark, data_dir).fct))
 
 
 def daily_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact daily median and 95th percentile per city and pollutant."""
-    return marts.daily_percentiles(_star(spark, data_dir, "percentiles").fct)
+    return marts.daily_percentiles(shared_star(spark, data_dir).fct)
 
 
 def daily_percentiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate daily median and 95th percentile per city and pollutant."""
-    return marts.daily_percentiles_approx(_star(spark, data_dir, "percentiles_approx").fct)
+    return marts.daily_percentiles_approx(shared_star(spark, data_dir).fct)
 
 
 # ---------------------------------------------------------- quality reports
@@ -336,7 +332,7 @@ def merge_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     the stored staging table; returns the merged table."""
     raw = read_raw(spark, data_dir)
     cutoff = F.lit(MERGE_CUTOFF).cast("timestamp")
-    path = run_folder(spark, "merge_staging") + "/stg_measurements"
+    path = scratch_folder(spark, "merge_staging") + "/stg_measurements"
     models.write_by_date(staging.stg_measurements(raw.where(F.col("ingested_at") < cutoff)), path,
                          large=True)
     models.merge_into_staging(spark, path, raw.where(F.col("ingested_at") >= cutoff))
@@ -346,8 +342,8 @@ def merge_staging_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_daily_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily mart, recompute a date range in place and return the
     stored rows of that range."""
-    folder = run_folder(spark, "backfill_daily")
-    s = _star(spark, data_dir, "backfill_star")
+    folder = scratch_folder(spark, "backfill_daily")
+    s = shared_star(spark, data_dir)
     mart = f"{folder}/agg_city_daily"
     models.write_by_date(marts.agg_city_daily(s.fct), mart, small_per_date=True)
     start, end = BACKFILL_RANGE
@@ -358,7 +354,7 @@ def backfill_daily_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_raw_deliveries_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy the raw table, then replace the copy with its distinct rows."""
-    path = run_folder(spark, "compact_raw") + "/air_readings"
+    path = scratch_folder(spark, "compact_raw") + "/air_readings"
     read_raw(spark, data_dir).write.parquet(path)
     return models.compact_table(spark, path, RAW_COLUMNS)
 
@@ -478,7 +474,7 @@ def station_daily_exceedance_hours(spark: SparkSession, data_dir: str) -> DataFr
 
 def city_pm25_hourly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean PM2.5 per city and hour of day over all dates."""
-    return marts.city_pm25_hourly_profile(_star(spark, data_dir, "hourly_profile", match_unit=True).fct)
+    return marts.city_pm25_hourly_profile(shared_star(spark, data_dir, match_unit=True).fct)
 
 
 def station_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -494,10 +490,6 @@ FORECAST_DAYS = ("2025-03-22", "2025-04-01")
 PUBLISHED_AT = "2025-03-20T00:00:00Z"
 
 
-def _staged(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
-    return write_staging(spark, staging.stg_measurements(read_raw(spark, data_dir)), run_folder(spark, job) + "/stg")
-
-
 def readings_in_standard_units(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings in µg/m³, tested against the WHO limits in that unit."""
     return comparison.readings_in_standard_units(staging.stg_measurements(read_raw(spark, data_dir)))
@@ -505,21 +497,21 @@ def readings_in_standard_units(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_peer_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sensor beside the others of its city in the same hours."""
-    stg = _staged(spark, data_dir, "sensor_peers")
-    return comparison.sensor_peer_comparison(comparison.readings_in_standard_units(stg), star.dim_location(stg))
+    s = shared_star(spark, data_dir)
+    return comparison.sensor_peer_comparison(comparison.readings_in_standard_units(s.stg), s.locations)
 
 
 def station_map(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stations with their position and latest daily PM2.5 mean."""
-    stg = _staged(spark, data_dir, "station_map")
-    return comparison.station_map(stg, star.dim_location(stg))
+    s = shared_star(spark, data_dir)
+    return comparison.station_map(s.stg, s.locations)
 
 
 def revised_daily_figures(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily figures that later deliveries added, removed or revised."""
     raw, instant = read_raw(spark, data_dir), F.lit(PUBLISHED_AT).cast("timestamp")
     before = F.col("measured_date") < F.lit(PUBLISHED_AT[:10]).cast("date")
-    sides = [marts.agg_city_daily(build_star(spark, rows, run_folder(spark, "revised_figures")).fct.where(before))
+    sides = [marts.agg_city_daily(build_star(spark, rows, scratch_folder(spark, "revised_figures")).fct.where(before))
              for rows in (raw.where(F.col("ingested_at") < instant), raw)]
     return comparison.revised_daily_figures(*sides)
 
@@ -531,7 +523,7 @@ def weather_adjusted_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_city_pm25(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecasts of each city's daily PM2.5 mean, beside the actual ones."""
-    daily = materialize(_daily(spark, data_dir, "forecast"))
+    daily = materialize(_daily(spark, data_dir))
     return forecast.forecast_city_pm25(daily, *FORECAST_DAYS)
 
 
@@ -564,7 +556,7 @@ def plan_harvest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recover_lost_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append readings that only the topic holds to a copy of the raw table."""
-    path = run_folder(spark, "recover_readings") + "/air_readings"
+    path = scratch_folder(spark, "recover_readings") + "/air_readings"
     read_raw(spark, data_dir).write.parquet(path)
     return repair.recover_lost_readings(spark, read_table(spark, data_dir, "topic_messages"), path)
 
@@ -582,14 +574,14 @@ SURFACE_DAY = "2025-03-20"
 
 def pm25_surface(spark: SparkSession, data_dir: str) -> DataFrame:
     """A day's PM2.5 on a fine grid around every city."""
-    stg = _staged(spark, data_dir, "pm25_surface")
-    return air_maps.pm25_surface(stg, star.dim_location(stg), read_table(spark, data_dir, "city_centres"), SURFACE_DAY)
+    s = shared_star(spark, data_dir)
+    return air_maps.pm25_surface(s.stg, s.locations, read_table(spark, data_dir, "city_centres"), SURFACE_DAY)
 
 
 def pollution_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Regional smog events: polluted hours of neighbouring stations joined."""
-    stg = _staged(spark, data_dir, "pollution_events")
-    return smog.pollution_events(stg, star.dim_location(stg))
+    s = shared_star(spark, data_dir)
+    return smog.pollution_events(s.stg, s.locations)
 
 
 def stream_station_nowcast(spark: SparkSession, data_dir: str) -> DataFrame:
