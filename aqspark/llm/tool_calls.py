@@ -23,38 +23,80 @@ def canonical_json(text: Column) -> Column:
     return F.to_json(F.try_parse_json(text))
 
 
+def _schemas(parameters: DataFrame) -> DataFrame:
+    """(tool, schema): all parameters of a tool in one row, by path, with the path
+    of what holds each; the arguments as a whole have the empty path."""
+    allowed = F.transform("allowed", canonical_json) if "allowed" in parameters.columns else F.lit(None)
+    # What stands before the last name or "[]"; a name may hold characters after a backslash.
+    holder = F.regexp_extract("name", r"^((?:\\.|[^\\])*?)(?:\[\]|\.?(?:\\.|[^\\.\[\]])+)$", 1)
+    rules = (parameters.where("tool is not null and name is not null")
+             .select("tool", "name", "type", F.coalesce("required", F.lit(False)).alias("required"),
+                     allowed.cast("array<string>").alias("allowed"), holder.alias("holder"))
+             .dropDuplicates(["tool", "name"]))
+    whole = rules.select("tool", F.lit(""), F.lit("object"), F.lit(True), F.lit(None).cast("array<string>"),
+                         F.lit(None).cast("string")).distinct()
+    return rules.union(whole).groupBy("tool").agg(F.map_from_entries(F.collect_list(F.struct(
+        "name", F.struct("type", "required", "allowed", "holder")))).alias("schema"))
+
+
+def _checked() -> Column:
+    """What follows from the value ``item`` at the path ``at``: errors, and the
+    values that it holds, which are to be checked next."""
+    at, item, rule = F.col("at"), F.col("item"), F.try_element_at("schema", F.col("at"))
+    kind = F.schema_of_variant(item)
+
+    def error(text: Column) -> Column:
+        return F.struct(at.alias("at"), F.lit(None).cast("variant").alias("item"), text.alias("error"))
+
+    def held(path: Column, value: Column) -> Column:
+        unknown = F.when(~F.map_contains_key("schema", path), F.concat(F.lit("unknown argument "), path))
+        return F.struct(path.alias("at"), value.alias("item"), unknown.alias("error"))
+
+    def path_of(name: Column) -> Column:
+        return F.concat(at, F.when(at == "", "").otherwise("."), F.regexp_replace(name, r"([\\.\[\]])", r"\\$1"))
+
+    fits = F.lit(False)
+    for name, pattern in JSON_TYPES.items():
+        fits = fits | ((rule["type"] == name) & kind.rlike(pattern))
+    entries = F.map_entries(F.from_json(F.to_json(item), "map<string,variant>"))
+    fields = F.transform(entries, lambda e: held(path_of(e["key"]), e["value"]))
+    inner = F.filter(F.map_entries("schema"), lambda e: e["value"]["holder"] == at)
+    missing = F.filter(inner, lambda e: e["value"]["required"] & ~F.exists(fields, lambda f: f["at"] == e["key"]))
+    items = F.transform(F.from_json(F.to_json(item), "array<variant>"), lambda v: held(F.concat(at, F.lit("[]")), v))
+    return (F.when(F.col("error").isNotNull(), F.array(F.struct("at", "item", "error")))
+            .when(~F.coalesce(fits, F.lit(False)), F.array(error(
+                F.when(at == "", "arguments are not an object").otherwise(F.concat(F.lit("wrong type of "), at)))))
+            .when(~F.array_contains(rule["allowed"], F.to_json(item)), F.array(error(F.concat(F.lit("value not allowed for "), at))))
+            # An object or array without parameters of its own may hold anything.
+            .when((F.size(inner) > 0) & (rule["type"] == "object"), F.concat(
+                fields, F.transform(missing, lambda e: error(F.concat(F.lit("missing "), e["key"])))))
+            .when((F.size(inner) > 0) & (rule["type"] == "array"), items))
+
+
 def argument_errors(calls: DataFrame, parameters: DataFrame) -> DataFrame:
     """(conv_id, call_id, errors) for calls whose arguments break the rules.
 
-    ``parameters`` has tool, name, type and required.  Arguments must be a JSON
-    object with every required parameter, no unknown one, and values of the
-    stated types; a tool without parameters in the table is unknown.
+    ``parameters`` has tool, name, type, required and, if wanted, allowed: the
+    JSON texts of the values that it may take.  ``filter.tags`` names a field of
+    the object ``filter``, ``tags[]`` the items of the array ``tags``, and a
+    backslash goes before a dot, bracket or backslash within a name.  Arguments
+    must be a JSON object with every required parameter, no unknown one, and
+    values of the stated types; the same holds inside objects and arrays that have
+    parameters of their own.  A tool without parameters in the table is unknown.
+
+    A call meets its tool's parameters once; each step then opens one more level
+    of its arguments, down to the deepest parameter.
     """
     keys = ["conv_id", "call_id"]
-    parsed = calls.select(*keys, "tool", F.try_parse_json("arguments").alias("value"))
-    kind = F.schema_of_variant("value")
-    rules = parameters.select("tool", "name", F.col("type").alias("wanted"), "required").dropDuplicates(
-        ["tool", "name"])
-    tools = rules.select("tool").distinct().withColumn("known", F.lit(True))
-    whole = (parsed.join(tools, "tool", "left").select(
-        *keys, F.when(F.col("known").isNull(), "unknown tool")
-        .when(F.coalesce(~kind.startswith("OBJECT"), F.lit(True)), "arguments are not an object").alias("error")))
-
-    entries = F.from_json(F.to_json("value"), "map<string,variant>")
-    given = (parsed.where(kind.startswith("OBJECT"))
-             .select(*keys, "tool", entries.alias("entries"), F.map_keys(entries).alias("names")))
-    typed = (given.select(*keys, "tool", F.explode("entries").alias("name", "item"))
-             .select(*keys, "tool", "name", F.schema_of_variant("item").alias("kind")))
-    fits = F.lit(False)
-    for name, pattern in JSON_TYPES.items():
-        fits = fits | ((F.col("wanted") == name) & F.col("kind").rlike(pattern))
-    wrong = (typed.join(rules, ["tool", "name"], "left").select(*keys, F.when(
-        F.col("wanted").isNull(), F.concat(F.lit("unknown argument "), "name"))
-        .when(~F.coalesce(fits, F.lit(False)), F.concat(F.lit("wrong type of "), "name")).alias("error")))
-    missing = (given.join(rules.where("required"), "tool").where(~F.array_contains("names", F.col("name")))
-               .select(*keys, F.concat(F.lit("missing "), "name").alias("error")))
-    return (whole.union(wrong).union(missing).where("error is not null")
-            .groupBy(*keys).agg(F.sort_array(F.collect_set("error")).alias("errors")))
+    schemas = _schemas(parameters).checkpoint()
+    steps = schemas.select(F.explode("schema").alias("name", "rule")).agg(
+        F.max(F.regexp_count("name", F.lit(r"\.|\[\]")))).first()[0]
+    found = calls.join(schemas, "tool", "left").select(
+        *keys, "schema", F.lit("").alias("at"), F.try_parse_json("arguments").alias("item"),
+        F.when(F.col("schema").isNull(), "unknown tool").alias("error"))
+    for _ in range((steps or 0) + 2):
+        found = found.select(*keys, "schema", F.inline(_checked()))
+    return found.where("error is not null").groupBy(*keys).agg(F.sort_array(F.collect_set("error")).alias("errors"))
 
 
 def call_depths(calls: DataFrame) -> DataFrame:

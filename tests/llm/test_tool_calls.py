@@ -1,6 +1,6 @@
 import json
 
-from aqspark.llm.tool_calls import format_tool_calls
+from aqspark.llm.tool_calls import argument_errors, format_tool_calls
 
 
 def test_calls_are_linked_ordered_and_checked(spark):
@@ -64,3 +64,29 @@ def test_plain_messages_keep_their_turns(spark):
         "be brief", "hello", "a", "r", "and?", None, "c", "s", "b", "thanks"]
     assert told[0] == {"role": "system", "content": "be brief"}
     assert {r.status for r in rows} == {"ok", "no result"}
+
+
+def test_nested_arguments_are_checked(spark):
+    # Made-up arguments.
+    given = {
+        "good": '{"filter":{"tags":["a","b"],"range":{"from":1}},"sort":"up","rows":[{"id":1},{"id":2,"x.y":"z"}],"free":{"q":[1]}}',
+        "least": '{"filter":{}}', "none": '{}', "inner type": '{"filter":{"tags":["a",1],"range":{"from":"1"}}}',
+        "inner missing": '{"filter":{"range":{}},"rows":[{"id":1},{}]}', "inner unknown": '{"filter":{"tag":1,"range":{"from":1,"to":2}}}',
+        "value": '{"filter":{},"sort":"sideways"}', "not an array": '{"filter":{},"rows":{"id":1}}',
+        "null": '{"filter":null}', "empty list": '{"filter":{"tags":[]},"rows":[]}', "list": "[1]"}
+    calls = spark.createDataFrame([(1, k, "find", v) for k, v in given.items()],
+                                  "conv_id long, call_id string, tool string, arguments string")
+    rules = spark.createDataFrame([
+        ("find", "filter", "object", True, None), ("find", "filter.tags", "array", False, None),
+        ("find", "filter.tags[]", "string", None, None), ("find", "filter.range", "object", False, None),
+        ("find", "filter.range.from", "integer", True, None), ("find", "sort", "string", False, ['"up"', ' "down"']),
+        ("find", "rows", "array", False, None), ("find", "rows[]", "object", False, None),
+        ("find", "rows[].id", "integer", True, None), ("find", "rows[].x\\.y", "string", False, None),
+        ("find", "free", "object", False, None), ("find", "free", "object", False, None), (None, "a", "string", True, None)],
+        "tool string, name string, type string, required boolean, allowed array<string>")
+    assert {r.call_id: r.errors for r in argument_errors(calls, rules).collect()} == {
+        "none": ["missing filter"], "inner type": ["wrong type of filter.range.from", "wrong type of filter.tags[]"],
+        "inner missing": ["missing filter.range.from", "missing rows[].id"],
+        "inner unknown": ["unknown argument filter.range.to", "unknown argument filter.tag"],
+        "value": ["value not allowed for sort"], "not an array": ["wrong type of rows"], "null": ["wrong type of filter"],
+        "list": ["arguments are not an object"]}
