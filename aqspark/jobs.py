@@ -353,10 +353,10 @@ def backfill_daily_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_raw_deliveries_stored(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Copy the raw table, then replace the copy with its distinct rows."""
-    path = scratch_folder(spark, "compact_raw") + "/air_readings"
-    read_raw(spark, data_dir).write.parquet(path)
-    return models.compact_table(spark, path, RAW_COLUMNS)
+    """Store the distinct raw rows as the named raw table, in place of its
+    earlier version; the landed files stay as they are."""
+    return models.store_table(distinct_raw_deliveries(spark, data_dir), f"{MODEL_DATABASE}.air_readings",
+                              run_folder(spark, "compact_raw"))
 
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,9 +13,10 @@ task, and a hot group can hold a third of all rows.  Instead:
    it, which confirms the containment.  A band that does not contain its
    ranks (only possible for groups smaller than ``accuracy``) is widened to
    the whole group, which is then small.
-3. Only the values inside a band are ranked (a window per group and target),
-   about ``6 n / accuracy`` rows, and the two needed order statistics are
-   read off and interpolated.
+3. Only the values inside a band, about ``6 n / accuracy`` rows, are ordered (a
+   window per group and target).  Equal ones are counted first, so a value that
+   very many rows share is a single row; running counts then tell which values
+   stand at the two ranks, and these are interpolated.
 """
 
 from __future__ import annotations
@@ -38,7 +39,8 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
     """One row per group of ``keys`` with column ``names[i]`` the exact
     ``probs[i]`` quantile of ``value`` (position ``(n - 1) p``, linear
     interpolation between neighbours).  NULL values are ignored."""
-    rows = df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v"))
+    # Three steps read the rows; what they are derived from is computed once.
+    rows = materialize(df.where(F.col(value).isNotNull()).select(*keys, F.col(value).alias("v")))
     margin = 3.0 / accuracy
     bounds = []
     for p in probs:
@@ -75,11 +77,12 @@ def exact_quantiles(df: DataFrame, keys: list[str], value: str, probs: list[floa
         & (F.col("b.hi").isNull() | (F.col("r.v") <= F.col("b.hi")))).select(
         *[F.col(f"b.{k}").alias(k) for k in keys], "b.i", "b.p", "b.n", "b.k1", "b.k2", "b.below",
         F.col("r.v").alias("v"))
-    ranked = in_band.withColumn(
-        "rank", F.row_number().over(Window.partitionBy(*keys, "i").orderBy("v")) - 1 + F.col("below"))
-    picked = (ranked.where((F.col("rank") == F.col("k1")) | (F.col("rank") == F.col("k2")))
-              .groupBy(*keys, "i", "p", "n", "k1")
-              .agg(F.min_by("v", "rank").alias("x1"), F.max_by("v", "rank").alias("x2")))
+    counted = in_band.groupBy(*in_band.columns).agg(F.count("*").alias("copies"))
+    up_to = Window.partitionBy(*keys, "i").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.withColumn("end", F.sum("copies").over(up_to) + F.col("below"))
+    first = F.col("end") - F.col("copies")
+    picked = (ranked.where(F.col("k1").between(first, F.col("end") - 1) | F.col("k2").between(first, F.col("end") - 1))
+              .groupBy(*keys, "i", "p", "n", "k1").agg(F.min("v").alias("x1"), F.max("v").alias("x2")))
     h = (F.col("n") - 1) * F.col("p")
     result = picked.select(*keys, "i", (F.col("x1") + (h - F.col("k1")) * (F.col("x2") - F.col("x1"))).alias("q"))
     wide = result.groupBy(*keys).agg(*[F.max(F.when(F.col("i") == i, F.col("q"))).alias(name)

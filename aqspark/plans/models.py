@@ -1,5 +1,5 @@
 """Materialised models: the warehouse build, batch upserts of staging,
-date-range backfills of the daily mart and compaction of the raw table.
+and date-range backfills of the daily mart.
 
 Stored staging, fact and daily tables are partitioned by ``measured_date``:
 every version of a reading shares its measuring time, so new deliveries only
@@ -153,14 +153,3 @@ def backfill_daily(fct: DataFrame, mart_path: str, start: str | dt.date,
     hi = dt.date.fromisoformat(end) if isinstance(end, str) else end
     fresh = materialize(marts.agg_city_daily(fct.where(F.col("measured_date").between(lo, hi))))
     write_by_date(fresh, mart_path, replace_dates_only=True, small_per_date=True)
-
-
-def compact_table(spark: SparkSession, path: str, columns) -> DataFrame:
-    """Replace a stored Parquet table with its distinct rows.
-
-    The distinct rows are checkpointed first, so the overwrite never reads
-    the files it deletes.
-    """
-    compacted = materialize(spark.read.parquet(path).select(*columns).distinct())
-    compacted.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path).select(*columns)

@@ -4,6 +4,7 @@ from collections import defaultdict
 
 from aqspark import jobs
 from aqspark.operators import quality
+from aqspark.plans.star import shared_star
 from aqspark.sources.tables import read_raw
 
 
@@ -15,7 +16,7 @@ def _rank_ok(values, q, p, tol=0.01):
 
 
 def test_percentiles_approx_rank_error(spark, sf001):
-    star = jobs._star(spark, sf001, "test_approx")
+    star = shared_star(spark, sf001)
     approx = {tuple(r[:4]): (r.median_value, r.p95_value)
               for r in jobs.marts.daily_percentiles_approx(star.fct).collect()}
     groups = defaultdict(list)
