@@ -42,6 +42,18 @@ def test_deduplication_limits_before_the_shuffle(spark, sf0001):
     assert "Exchange" in text and "Partial" in below_shuffle and "WindowGroupLimit" in below_shuffle
 
 
+def _below_last_shuffle(df) -> str:
+    """What the tasks do that read the input."""
+    text = _plan(df)
+    return text[text.rfind("Exchange"):]
+
+
+def test_tasks_that_read_deliveries_do_not_sort_them(spark, sf0001):
+    raw = read_raw(spark, sf0001)
+    reading = _below_last_shuffle(staging.stg_measurements(raw))
+    assert "HashAggregate" in reading and "Sort" not in reading
+
+
 def test_moving_average_windows_share_one_shuffle(spark, sf0001):
     daily = spark.read.parquet(_daily_path(spark, sf0001))
     text = _plan(marts.moving_average(daily))
