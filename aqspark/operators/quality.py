@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from aqspark import catalog
 from aqspark.functions import hours_between, measurement_id, utc_date
-from aqspark.operators.staging import valid_condition, valid_readings, winner_order
+from aqspark.operators.staging import merge_resent, valid_condition, valid_readings, winner_order
 from aqspark.operators.star import station_choice_order
 from aqspark.schemas import RAW_COLUMNS
 
@@ -76,14 +76,16 @@ def reading_summary(raw: DataFrame) -> DataFrame:
     earliest delivery, smallest on a tie) and the staged winner's ``city``,
     ``value`` and ``measured_date``.
 
-    Two aggregates: first per (reading, value), then per reading.  The first
-    collapses identical re-sends map-side, and counting its rows per reading
-    gives the distinct values without a distinct-aggregate expansion.
+    Re-sent rows are merged first, so that neither a task nor the shuffle holds
+    every delivery.  What is left is dealt out by reading and summed up per
+    (reading, value), then per reading: counting the rows of the first gives the
+    distinct values without a distinct-aggregate expansion.
     """
-    per_value = (keyed_valid_readings(raw)
-                 .groupBy(*_KEY, "value")
-                 .agg(F.count(F.lit(1)).alias("n"),
-                      F.min("ingested_at").alias("first_ing"),
+    merged = merge_resent(keyed_valid_readings(raw), F.count(F.lit(1)).alias("n"),
+                          F.min("ingested_at").alias("first_ing"))
+    per_value = (merged.repartition(*_KEY).groupBy(*_KEY, "value")
+                 .agg(F.sum("n").alias("n"),
+                      F.min("first_ing").alias("first_ing"),
                       F.max("ingested_at").alias("last_ing"),
                       F.min(winner_order()).alias("w")))
     per_reading = (per_value.groupBy(*_KEY).agg(

@@ -1,6 +1,6 @@
 """Physical plans have the intended shape."""
 
-from aqspark.operators import harvest, marts, staging, star
+from aqspark.operators import harvest, marts, quality, staging, star
 from aqspark.operators.sizing import bounded_broadcast, materialize
 from aqspark.sources import messages
 from aqspark.sources.tables import read_raw, read_table
@@ -50,8 +50,9 @@ def _below_last_shuffle(df) -> str:
 
 def test_tasks_that_read_deliveries_do_not_sort_them(spark, sf0001):
     raw = read_raw(spark, sf0001)
-    reading = _below_last_shuffle(staging.stg_measurements(raw))
-    assert "HashAggregate" in reading and "Sort" not in reading
+    for df in (staging.stg_measurements(raw), quality.reading_summary(raw)):
+        reading = _below_last_shuffle(df)
+        assert "HashAggregate" in reading and "Sort" not in reading
 
 
 def test_moving_average_windows_share_one_shuffle(spark, sf0001):

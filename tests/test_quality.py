@@ -15,3 +15,13 @@ def test_coverage_gaps_and_episodes(spark):
     episodes = sorted((e.episode_start.hour, e.episode_end.hour, e.hours, e.peak_level)
                       for e in quality.exceedance_episodes(stg).collect())
     assert episodes == [(10, 11, 2, 30.0), (14, 14, 1, 40.0), (16, 16, 1, 50.0)]
+
+
+def test_summary_counts_resent_rows_and_takes_the_latest(spark):
+    # Delivered three times alike, then corrected, then back at the first value under another name.
+    rows = [raw_row(value=v, location_name=n, city=c, ingested_at=ts(1, h)) for v, n, c, h in
+            [(5.0, "North", "A", 11), (5.0, "North", "A", 12), (5.0, "North", "A", 13), (7.0, "North", "A", 14),
+             (5.0, "New North", "B", 15)]]
+    r, = quality.reading_summary(raw_frame(spark, rows)).collect()
+    assert (r.deliveries, r.distinct_values, r.first_value, r.final_value, r.city) == (5, 2, 5.0, 5.0, "B")
+    assert (r.first_ingested_at.hour, r.last_ingested_at.hour) == (11, 15)
