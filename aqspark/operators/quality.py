@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from aqspark import catalog
 from aqspark.functions import hours_between, measurement_id, utc_date
+from aqspark.operators.sizing import dealt_out
 from aqspark.operators.staging import merge_resent, valid_condition, valid_readings, winner_order
 from aqspark.operators.star import station_choice_order
 from aqspark.schemas import RAW_COLUMNS
@@ -32,6 +33,15 @@ def ingest_counts(raw: DataFrame) -> DataFrame:
     return rolled.where(F.col("gid") < 3).select("ingested_at", "city", "rows")
 
 
+def rows_by_content(raw: DataFrame) -> DataFrame:
+    """Raw rows with exact repeats in the same partition.
+
+    Few rows are repeats, so tasks that looked for them before the shuffle would
+    hold nearly all rows of their input and merge next to none.
+    """
+    return dealt_out(raw.select(*RAW_COLUMNS), *RAW_COLUMNS)
+
+
 def raw_quality_report(raw: DataFrame) -> DataFrame:
     """Per ingest day and city: rows, rows failing each staging rule, valid
     rows and exact repeats.
@@ -239,7 +249,7 @@ def exceedance_episodes(stg: DataFrame) -> DataFrame:
 
 def distinct_raw_deliveries(raw: DataFrame) -> DataFrame:
     """Raw rows with exact repeats removed (NaN equal to NaN)."""
-    return raw.select(*RAW_COLUMNS).distinct()
+    return rows_by_content(raw).distinct()
 
 
 def station_daily_exceedance_hours(stg: DataFrame) -> DataFrame:

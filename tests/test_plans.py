@@ -1,7 +1,7 @@
 """Physical plans have the intended shape."""
 
 from aqspark.operators import harvest, marts, quality, staging, star
-from aqspark.operators.sizing import bounded_broadcast, materialize
+from aqspark.operators.sizing import bounded_broadcast, dealt_out, materialize
 from aqspark.sources import messages
 from aqspark.sources.tables import read_raw, read_table
 
@@ -55,6 +55,19 @@ def test_tasks_that_read_deliveries_do_not_sort_them(spark, sf0001):
         assert "HashAggregate" in reading and "Sort" not in reading
 
 
+def test_repeats_are_looked_for_after_the_only_shuffle_of_the_rows(spark, sf0001):
+    raw = read_raw(spark, sf0001)
+    for df, shuffles in ((quality.distinct_raw_deliveries(raw), 1),):
+        assert "Aggregate" not in _below_last_shuffle(df) and _plan(df).count("Exchange") == shuffles
+
+
+def test_more_rows_are_dealt_out_to_more_tasks(spark):
+    rows = spark.range(1000).selectExpr("id % 100 AS k")
+    dealt = dealt_out(rows, "k", task_rows=50)
+    assert dealt.rdd.getNumPartitions() == 20
+    assert dealt.selectExpr("k", "spark_partition_id() AS p").distinct().count() == 100
+
+
 def test_moving_average_windows_share_one_shuffle(spark, sf0001):
     daily = spark.read.parquet(_daily_path(spark, sf0001))
     text = _plan(marts.moving_average(daily))

@@ -25,3 +25,11 @@ def test_summary_counts_resent_rows_and_takes_the_latest(spark):
     r, = quality.reading_summary(raw_frame(spark, rows)).collect()
     assert (r.deliveries, r.distinct_values, r.first_value, r.final_value, r.city) == (5, 2, 5.0, 5.0, "B")
     assert (r.first_ingested_at.hour, r.last_ingested_at.hour) == (11, 15)
+
+
+def test_exact_repeats_are_counted_and_removed(spark):
+    rows = [raw_row(value=v, sensor_id=s) for v, s in [(1.0, 1)] * 3 + [(float("nan"), None)] * 2 + [(2.0, 1)]]
+    raw = raw_frame(spark, rows).repartition(4)
+    r, = quality.raw_quality_report(raw).collect()
+    assert (r.rows, r.repeated_rows, r.nan_value, r.null_sensor_id, r.valid_rows) == (6, 3, 2, 2, 4)
+    assert quality.distinct_raw_deliveries(raw).count() == 3
