@@ -51,7 +51,7 @@ def raw_quality_report(raw: DataFrame) -> DataFrame:
     every other figure is a weighted sum over those groups, so the second
     aggregate runs on the already-reduced data.
     """
-    distinct_rows = raw.select(*RAW_COLUMNS).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
+    distinct_rows = rows_by_content(raw).groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     value = F.col("value")
     flags = {
         "null_value": value.isNull(),

@@ -57,7 +57,7 @@ def test_tasks_that_read_deliveries_do_not_sort_them(spark, sf0001):
 
 def test_repeats_are_looked_for_after_the_only_shuffle_of_the_rows(spark, sf0001):
     raw = read_raw(spark, sf0001)
-    for df, shuffles in ((quality.distinct_raw_deliveries(raw), 1),):
+    for df, shuffles in ((quality.distinct_raw_deliveries(raw), 1), (quality.raw_quality_report(raw), 2)):
         assert "Aggregate" not in _below_last_shuffle(df) and _plan(df).count("Exchange") == shuffles
 
 
