@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from aqspark import catalog
-from aqspark.functions import round_half_up
+from aqspark.functions import great_circle_m, round_half_up
 from aqspark.operators.components import connected_components
 from aqspark.operators.harvest import stations_within
 from aqspark.operators.sizing import materialize
@@ -31,15 +33,60 @@ def polluted_runs(stg: DataFrame, above: float = POLLUTED_ABOVE) -> DataFrame:
                  F.count("*").alias("hours"), F.max("level").alias("peak")).drop("run"))
 
 
-def neighbouring_stations(locations: DataFrame, radius_m: float = catalog.STATION_RADIUS_M) -> DataFrame:
-    """(location_id, other), the smaller id first, for stations within the radius
-    of each other.  Stations without a position have no neighbours."""
-    placed = materialize(locations.where(~F.isnan("latitude") & ~F.isnan("longitude"))
-                         .select("location_id", "latitude", "longitude"))
-    centres = placed.select(F.col("location_id").alias("city"), F.col("latitude").alias("lat"),
-                            F.col("longitude").alias("lon"), F.lit(None).cast("string").alias("country"))
-    return (stations_within(placed, centres, radius_m).where("location_id < city")
-            .select("location_id", F.col("city").alias("other")))
+def station_places(locations: DataFrame, radius_m: float = catalog.STATION_RADIUS_M) -> DataFrame:
+    """location_id, latitude, longitude and ``place`` of the stations with a position.
+
+    Stations of one place are less than a quarter of the radius apart: they share
+    a cell that is a sixth of it high, and as wide at most.  A place is named by its
+    smallest location_id.
+    """
+    height = math.degrees(radius_m / 6 / catalog.EARTH_RADIUS_M)
+    band = F.floor(F.col("latitude") / height)
+    widest = F.cos(F.radians(F.greatest(band, -band - 1) * height))
+    cell = Window.partitionBy(band, F.floor(F.col("longitude") * F.abs(widest) / height))
+    placed = [F.abs(c) < F.lit(math.inf) for c in ("latitude", "longitude")]
+    return (locations.where(placed[0] & placed[1])
+            .select("location_id", "latitude", "longitude", F.min("location_id").over(cell).alias("place")))
+
+
+def place_distances(places: DataFrame, radius_m: float = catalog.STATION_RADIUS_M) -> DataFrame:
+    """(place, other, distance_m), the smaller place first, wherever stations of both
+    may be within the radius of each other.  The distance is that of the stations
+    which name the places, so two others are less than half a radius closer or
+    farther apart."""
+    named = places.where("location_id = place").select("location_id", "latitude", "longitude")
+    centres = named.select(F.col("location_id").alias("city"), F.col("latitude").alias("lat"),
+                           F.col("longitude").alias("lon"), F.lit(None).cast("string").alias("country"))
+    return (stations_within(named, centres, 1.5 * radius_m).where("location_id < city")
+            .select(F.col("location_id").alias("place"), F.col("city").alias("other"), "distance_m"))
+
+
+def with_spells(runs: DataFrame) -> DataFrame:
+    """Add ``spell``, the first of the runs that links connect within a place."""
+    earlier = Window.partitionBy("place").orderBy("begins", "run")
+    last = F.max("reach").over(earlier.rowsBetween(Window.unboundedPreceding, -1))
+    first = F.when(last.isNull() | (F.col("begins") > last), F.col("run"))
+    return (runs.withColumn("first", first)
+            .withColumn("spell", F.last("first", ignorenulls=True)
+                        .over(earlier.rowsBetween(Window.unboundedPreceding, 0))).drop("first"))
+
+
+def meeting_spells(spells: DataFrame, near: DataFrame) -> DataFrame:
+    """Pairs (a, b) of spells, with their groups, that come within an hour of each
+    other at two places of ``near``.  They meet by day, so years of history are not
+    paired with each other."""
+    by_day = spells.withColumn("day", F.explode(F.sequence(F.to_date("begins"), F.to_date("reach"))))
+    other = by_day.select(F.col("place").alias("other"), "day", F.col("spell").alias("b"), F.col("group").alias("group_b"),
+                          F.col("begins").alias("other_begins"), F.col("reach").alias("other_reach"))
+    return (by_day.join(near, "place").join(other, ["other", "day"])
+            .where("begins <= other_reach and other_begins <= reach")
+            .select(F.col("spell").alias("a"), "b", F.col("group").alias("group_a"), "group_b"))
+
+
+def regrouped(spells: DataFrame, links: DataFrame) -> DataFrame:
+    """Spells with the groups joined that ``links`` (a, b) connect."""
+    return materialize(spells.join(connected_components(links), F.col("group") == F.col("node"), "left")
+                       .withColumn("group", F.coalesce("component", "group")).drop("node", "component"))
 
 
 def pollution_events(stg: DataFrame, locations: DataFrame, radius_m: float = catalog.STATION_RADIUS_M,
@@ -50,22 +97,30 @@ def pollution_events(stg: DataFrame, locations: DataFrame, radius_m: float = cat
 
     Hours of one station are joined to runs first.  Within a run no gap exceeds
     an hour, so two runs are linked exactly if neither begins more than an hour
-    after the other ends, and only runs, not hours, are paired.  They meet by
-    station and day, so years of history are not paired with each other.
+    after the other ends.  Runs of stations so close that all are neighbours are
+    then joined to spells, and spells of places so close that all their stations
+    are neighbours to groups.  Single stations are compared only between groups
+    that are still apart, so the work does not grow with the square of the
+    stations of a city.
     """
-    runs = materialize(polluted_runs(stg, above).withColumn("run", F.monotonically_increasing_id()))
-    near = materialize(neighbouring_stations(locations.join(runs.select("location_id").distinct(), "location_id", "left_semi"),
-                                             radius_m))
-    reach = F.col("ends") + F.make_dt_interval(hours=F.lit(1))
-    by_day = runs.select("location_id", "run", "begins", reach.alias("reach"),
-                         F.explode(F.sequence(F.to_date("begins"), F.to_date(reach))).alias("day"))
-    other = by_day.select(F.col("location_id").alias("other"), "day", F.col("run").alias("b"),
-                          F.col("begins").alias("other_begins"), F.col("reach").alias("other_reach"))
-    links = (by_day.join(near, "location_id").join(other, ["other", "day"])
-             .where("begins <= other_reach and other_begins <= reach")
-             .select(F.col("run").alias("a"), "b").distinct())
-    events = runs.join(connected_components(links), F.col("run") == F.col("node"), "left") \
-        .withColumn("event", F.coalesce("component", "run"))
+    places = materialize(station_places(locations, radius_m))
+    runs = materialize(polluted_runs(stg, above).withColumn("run", F.monotonically_increasing_id())
+                       .withColumn("reach", F.col("ends") + F.make_dt_interval(hours=F.lit(1))))
+    runs = materialize(with_spells(runs.join(places, "location_id", "left")
+                                   .withColumn("place", F.coalesce("place", "location_id"))))
+    spells = materialize(runs.groupBy("place", "spell").agg(F.min("begins").alias("begins"), F.max("reach").alias("reach"))
+                         .withColumn("group", F.col("spell")))
+    near = materialize(place_distances(places.join(runs.select("place").distinct(), "place", "left_semi"), radius_m))
+
+    surely = F.col("distance_m") <= radius_m / 2
+    spells = regrouped(spells, meeting_spells(spells, near.where(surely)).select("a", "b"))
+    apart = meeting_spells(spells, near.where(~surely)).where("group_a != group_b").distinct()
+    one, two = (runs.select(F.col("spell").alias(k), *[F.col(c).alias(f"{c}_{k}") for c in
+                                                       ("begins", "reach", "latitude", "longitude")]) for k in "ab")
+    links = (apart.join(one, "a").join(two, "b").where("begins_a <= reach_b and begins_b <= reach_a")
+             .where(great_circle_m("latitude_a", "longitude_a", "latitude_b", "longitude_b") <= F.lit(float(radius_m)))
+             .select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    events = runs.join(regrouped(spells, links).select("spell", F.col("group").alias("event")), "spell")
     # Stations first: an event may hold very many runs of few stations.
     stations = events.groupBy("event", "location_id").agg(
         F.min("begins").alias("begins"), F.max("ends").alias("ends"), F.sum("hours").alias("hours"),

@@ -1,7 +1,9 @@
 import datetime as dt
 import math
+import random
 
 from aqspark import jobs
+from aqspark.operators import pollution_events as smog
 from aqspark.operators.pollution_events import pollution_events
 from aqspark.operators.star import dim_location
 from aqspark.operators.staging import stg_measurements
@@ -66,6 +68,33 @@ def test_hours_join_in_space_and_time(spark):
     assert pollution_events(stg.limit(0), locations).count() == 0
 
 
+def _frames(spark, places, rows):
+    stg = spark.createDataFrame([(s, START + dt.timedelta(minutes=m), v, "pm25") for s, m, v in rows],
+                                "location_id long, measured_at timestamp, value double, parameter string")
+    return stg, spark.createDataFrame([(k, *v) for k, v in places.items()],
+                                      "location_id long, latitude double, longitude double")
+
+
+def test_scattered_stations_agree_with_comparing_all_hours(spark):
+    dice = random.Random(3)
+    places = {k: (lat + dice.uniform(-0.6, 0.6), (lon + dice.uniform(-0.6, 0.6) * wide + 180) % 360 - 180)
+              for k, (lat, lon, wide) in enumerate([(0.0, 0.0, 1), (-48.0, 180.0, 1.5), (89.3, 20.0, 90)] * 30)}
+    rows = [(s, 60 * h + dice.choice((0, 0, 20)), dice.uniform(56, 90))
+            for s in places for h in dice.sample(range(120), 9)]
+    stg, locations = _frames(spark, places, rows)
+    found = _rows(pollution_events(stg, locations))
+    assert len(found) > 50 and found == _brute_force(_levels(stg), places)
+
+
+def test_a_crowded_city_does_not_link_all_pairs_of_stations(spark, monkeypatch):
+    places = {k: (50 + k % 20 / 100, 8 + k // 20 / 100) for k in range(400)}
+    stg, locations = _frames(spark, places, [(s, 60 * h, 60.0) for s in places for h in (0, 1, 5)])
+    links, components = [], smog.connected_components
+    monkeypatch.setattr(smog, "connected_components", lambda edges: links.append(edges.count()) or components(edges))
+    assert [r[3:5] for r in _rows(pollution_events(stg, locations))] == [(400, 800), (400, 400)]
+    assert sum(links) < 2 * len(places)
+
+
 def test_sample_tables_agree_with_comparing_all_hours(spark, sf0001):
     stg = stg_measurements(read_raw(spark, sf0001)).checkpoint()
     places = {r.location_id: (r.latitude, r.longitude) for r in dim_location(stg).collect()}
